@@ -40,8 +40,8 @@ def is_window_boundary(time: Column, size_seconds: int) -> Column:
 
 def utc_text(time: Column, pattern: str) -> Column:
     """Format an instant as UTC wall-clock text, whatever the session zone."""
-    wall = F.timestampadd("MICROSECOND", F.unix_micros(time),
-                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(time),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(wall, pattern)
 
 
