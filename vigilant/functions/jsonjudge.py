@@ -80,8 +80,17 @@ def _finite_number(value) -> bool:
     return math.isfinite(number)
 
 
+def _nan_mask(*values) -> int:
+    """Bit i set when value i is a NaN double (Arrow would turn it into NULL)."""
+    mask = 0
+    for i, value in enumerate(values):
+        if isinstance(value, float) and math.isnan(value):
+            mask |= 1 << i
+    return mask
+
+
 def judge_reading(payload, strict: bool = False):
-    """Return (reject_reason, sensor_id, temperature, humidity, timestamp).
+    """Return (reject_reason, sensor_id, temperature, humidity, timestamp, nan_mask).
 
     Lenient rules are the original bridge's: a field is present when its key
     is; ``sensor_id`` must be a string (empty allowed), the three measures
@@ -89,26 +98,27 @@ def judge_reading(payload, strict: bool = False):
     rules also refuse repeated keys and bare non-finite constants anywhere,
     booleans, and numbers that overflow a double.
     """
+    empty = (None, None, None, None, 0)
     try:
         doc = _decode(payload, strict)
     except (ValueError, RecursionError, TypeError):
-        return ("malformed", None, None, None, None)
+        return ("malformed",) + empty
     if not isinstance(doc, dict):
-        return ("malformed", None, None, None, None)
+        return ("malformed",) + empty
     for field in READING_FIELDS:
         if field not in doc:
-            return (f"missing:{field}", None, None, None, None)
+            return (f"missing:{field}",) + empty
     if not isinstance(doc["sensor_id"], str):
-        return ("type:sensor_id", None, None, None, None)
+        return ("type:sensor_id",) + empty
     for field in READING_FIELDS[1:]:
         value = doc[field]
         if strict:
             if not _finite_number(value):
-                return (f"type:{field}", None, None, None, None)
+                return (f"type:{field}",) + empty
         elif not _is_number(value):
-            return (f"type:{field}", None, None, None, None)
-    return (None, doc["sensor_id"], _as_double(doc["temperature"]),
-            _as_double(doc["humidity"]), _as_double(doc["timestamp"]))
+            return (f"type:{field}",) + empty
+    numbers = [_as_double(doc[f]) for f in READING_FIELDS[1:]]
+    return (None, doc["sensor_id"], *numbers, _nan_mask(*numbers))
 
 
 def parse_iso_utc_micros(text):

@@ -23,8 +23,11 @@ READING_VERDICT = T.StructType([
     T.StructField("temperature", T.DoubleType()),
     T.StructField("humidity", T.DoubleType()),
     T.StructField("timestamp", T.DoubleType()),
+    T.StructField("nan_mask", T.IntegerType()),
 ])
 
+READING_FIELDS = ["reject_reason", "sensor_id", "temperature", "humidity", "timestamp"]
+
 ALERT_VERDICT = T.StructType([
     T.StructField("reject_reason", T.StringType()),
     T.StructField("sensor_id", T.StringType()),
@@ -70,8 +73,17 @@ def validate_readings(raw: DataFrame, strict: bool = False, value_col: str = "va
     judge = _judge_strict if strict else _judge_lenient
     verdict = judge(F.col(value_col))
     keep = [c for c in raw.columns if c != value_col and c not in READING_VERDICT.fieldNames()]
-    return raw.select(*keep, F.col(value_col), verdict.alias("_verdict")).select(
-        *keep, F.col(value_col), *[F.col("_verdict")[f].alias(f) for f in READING_VERDICT.fieldNames()])
+    judged = raw.select(*keep, F.col(value_col), verdict.alias("_verdict"))
+    mask = F.col("_verdict.nan_mask")
+
+    def number(field: str, bit: int):
+        value = F.col(f"_verdict.{field}")
+        return F.when((mask.bitwiseAND(F.lit(bit))) != 0, F.lit(float("nan"))).otherwise(value)
+
+    return judged.select(
+        *keep, F.col(value_col), F.col("_verdict.reject_reason").alias("reject_reason"),
+        F.col("_verdict.sensor_id").alias("sensor_id"), number("temperature", 1).alias("temperature"),
+        number("humidity", 2).alias("humidity"), number("timestamp", 4).alias("timestamp"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
