@@ -79,3 +79,20 @@ def test_readings_to_sent_alerts(spark, sf01):
     got = sorted((r.reading_id, r.window_start)
                  for r in throttle_jobs.readings_to_sent_alerts(spark, sf01).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("chunk_seconds", [None, 50])
+def test_resume_from_state(spark, chunk_seconds):
+    from vigilant.operators.throttle import last_sent_state
+    rng = np.random.default_rng(7)
+    rows = [(i, f"s{rng.integers(0, 4)}", T0 + timedelta(seconds=int(rng.integers(0, 1000))),
+             ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(800)]
+    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
+    cut = T0 + timedelta(seconds=500)
+    whole = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=chunk_seconds).collect())
+    first = throttle(df.filter(df.time <= cut), cooldowns=[60], chunk_seconds=chunk_seconds)
+    state = last_sent_state(first)
+    second = throttle(df.filter(df.time > cut), cooldowns=[60], chunk_seconds=chunk_seconds,
+                      initial_state=state)
+    assert sorted(r.msg_id for r in first.collect()) + sorted(r.msg_id for r in second.collect()) \
+        == sorted(whole, key=lambda m: (next(x for x in rows if x[0] == m)[2] > cut, m))
