@@ -39,3 +39,14 @@ def test_severity_breakdown(spark, sf01, con):
 def test_zscore_anomalies(spark, sf01, con):
     assert_same(J.zscore_anomalies(spark, sf01), con, J.ZSCORE_ANOMALIES_SQL,
                 ["reading_id", "window_start", "z_score"], digits=5)
+
+
+def test_single_pass_equals_join(spark, sf01):
+    from vigilant.sources.tables import read_readings
+    from vigilant.operators import scoring
+    readings = read_readings(spark, sf01, ["reading_id", "sensor_id", "time", "temperature"])
+    for closed in (True, False):
+        a = scoring.score_readings(readings, closed_end=closed).collect()
+        b = scoring.score_readings(readings, closed_end=closed, single_pass=True).collect()
+        key = lambda r: (r.reading_id, r.window_start, r.severity, round(r.z_score, 6) if r.z_score == r.z_score and r.z_score is not None else str(r.z_score))
+        assert sorted(map(key, a), key=str) == sorted(map(key, b), key=str)

@@ -9,14 +9,15 @@ window holds readings of the sensor.
 Plan shape: the statistics are one hash aggregate on (sensor_id,
 window_start) with a map-side partial step; the interval join becomes an
 equi-join on the same two keys after each reading lists its one or two
-candidate window starts, so the aggregate's output partitioning is reused and
-only the readings are shuffled.  Windows split even the busiest sensor into
-small groups, so no key is hot.
+candidate window starts, so the aggregate's output partitioning is reused
+and only the readings are shuffled.  A one-shuffle form with window
+aggregates serves inputs that should be evaluated once.  Windows split even
+the busiest sensor into small groups, so no key is hot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilant.functions.severity import DEFAULT_THRESHOLDS, severity_of
@@ -94,17 +95,65 @@ def with_severity(df: DataFrame, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
     return df.withColumn("severity", severity_of(F.col("z_score"), thresholds))
 
 
+def windowed_in_place(readings: DataFrame, size="30 seconds", closed_end: bool = True) -> DataFrame:
+    """Readings with the statistics of each window they are scored against, in one shuffle.
+
+    Each reading lists its candidate windows (its own; with ``closed_end``
+    also the previous one when it sits exactly on a boundary), then window
+    aggregates over (sensor_id, window_start) compute the statistics from
+    the window's own readings only.  Windows without a reading of their own
+    are dropped.  Unlike an aggregate joined back to the readings, the input
+    is read and shuffled once, which also evaluates any upstream UDF once.
+    """
+    size_s = duration_seconds(size)
+    base = scorable(readings)
+    own = window_start(F.col("time"), size_s)
+    mine = F.struct(own.alias("start"), F.lit(True).alias("own"))
+    if closed_end:
+        before = F.struct(shift_seconds(own, -size_s).alias("start"), F.lit(False).alias("own"))
+        choices = F.when(is_window_boundary(F.col("time"), size_s), F.array(mine, before)) \
+                   .otherwise(F.array(mine))
+    else:
+        choices = F.array(mine)
+    exploded = base.withColumn("_c", F.explode(choices)).select(
+        "*", F.col("_c.start").alias("window_start"), F.col("_c.own").alias("_own")).drop("_c")
+    w = Window.partitionBy("sensor_id", "window_start")
+    v = F.when(F.col("_own"), F.col("temperature"))
+    stats = exploded.select(
+        "*", F.count(F.when(F.col("_own"), 1)).over(w).alias("_owners"),
+        F.count(v).over(w).alias("_n"), F.avg(v).over(w).alias("_mean"),
+        F.stddev_samp(v).over(w).alias("_sd"), F.min(v).over(w).alias("_lo"),
+        F.max(v).over(w).alias("_hi"))
+    constant = (F.col("_lo") == F.col("_hi")) & ~F.isnan(F.col("_hi"))
+    return (stats.filter(F.col("_owners") > 0)
+            .withColumn("mean_temp", F.when(constant, F.col("_lo")).otherwise(F.col("_mean")))
+            .withColumn("stddev_temp", F.when((F.col("_n") >= 2) & constant, F.lit(0.0))
+                        .otherwise(F.col("_sd")))
+            .drop("_own", "_owners", "_n", "_mean", "_sd", "_lo", "_hi"))
+
+
 def score_readings(readings: DataFrame, size="30 seconds", closed_end: bool = True,
-                   thresholds=DEFAULT_THRESHOLDS, stats_from: DataFrame | None = None) -> DataFrame:
+                   thresholds=DEFAULT_THRESHOLDS, stats_from: DataFrame | None = None,
+                   single_pass: bool = False) -> DataFrame:
     """Score readings against their window statistics and grade them.
 
     ``readings`` needs reading_id, time, sensor_id and temperature.  The
     statistics come from ``stats_from`` when given (for instance all stored
     readings when only some are rescored), else from ``readings`` itself.
+
+    By default the statistics are an aggregate joined back on (sensor_id,
+    window_start): adaptive execution broadcasts them when they are small
+    and otherwise reuses the aggregate's partitioning for a sort-merge join.
+    That reads the input twice, so ``single_pass`` scores with window
+    aggregates instead (``windowed_in_place``) - for inputs that are costly
+    to evaluate, such as messages judged in Python.
     """
     base = readings.select("reading_id", "sensor_id", "time", "temperature")
-    stats = window_stats(stats_from if stats_from is not None else base, size)
-    joined = attach_window_stats(base, stats, size, closed_end)
+    if single_pass and stats_from is None:
+        joined = windowed_in_place(base, size, closed_end)
+    else:
+        stats = window_stats(stats_from if stats_from is not None else base, size)
+        joined = attach_window_stats(base, stats, size, closed_end)
     return with_severity(with_zscore(joined), thresholds).select(*SCORED_COLUMNS)
 
 

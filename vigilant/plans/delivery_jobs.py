@@ -25,7 +25,8 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deliver_alerts(spark: SparkSession, tables_dir: str, gate=None, out_dir: str | None = None,
                    job: str = "delivery") -> DataFrame:
-    decoded = _decoded(spark, tables_dir)
+    # Judged once and reused by the throttle's passes and the quarantine.
+    decoded = _decoded(spark, tables_dir).checkpoint(eager=True)
     valid = messages.valid_alerts(decoded).drop("reject_reason")
     rejects = decoded.filter(F.col("reject_reason").isNotNull()).select("msg_id", "reject_reason")
     stored = read_alert_table(spark, tables_dir, ["id"])

@@ -38,7 +38,9 @@ def message_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def messages_to_alert_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages to alert candidates in one batch: judge, parse, time, score, grade."""
     readings = message_readings(spark, tables_dir)
-    return scoring.alert_candidates(scoring.score_readings(readings, "30 seconds", closed_end=True))
+    # One pass over the judged messages: judging runs in Python and is not repeated.
+    return scoring.alert_candidates(scoring.score_readings(readings, "30 seconds", closed_end=True,
+                                                           single_pass=True))
 
 
 def decode_alert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
