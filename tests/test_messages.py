@@ -53,6 +53,7 @@ CASES = [
     (b"[1]", "malformed", "malformed"),
     (b"", "malformed", "malformed"),
     (b"  " + _payload() + b"\n", None, None),
+    (b'{"sensor_id":"\\ud800","temperature":1,"humidity":40,"timestamp":1}', None, None),
 ]
 
 
@@ -72,6 +73,7 @@ def test_judging_in_spark_keeps_values(spark):
     assert got[10].temperature is None            # a boolean carries no value
     assert math.isinf(got[11].temperature)        # 1e999 reads as infinity
     assert math.isnan(got[12].temperature)        # NaN survives the pandas step
+    assert got[len(CASES) - 1].sensor_id == "?"   # a lone surrogate escape cannot be UTF-8
 
 
 def test_event_time(spark):

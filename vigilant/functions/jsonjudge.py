@@ -57,6 +57,12 @@ def _decode(payload, strict: bool):
     return json.loads(text)
 
 
+def _text(value: str) -> str:
+    """A JSON string as valid UTF-8: a lone surrogate from a ``\\ud800`` escape
+    cannot be encoded and becomes ``?``, as in Spark's own JSON reader."""
+    return value.encode("utf-8", "replace").decode("utf-8")
+
+
 def _is_number(value) -> bool:
     return isinstance(value, (int, float))
 
@@ -118,7 +124,7 @@ def judge_reading(payload, strict: bool = False):
         elif not _is_number(value):
             return (f"type:{field}",) + empty
     numbers = [_as_double(doc[f]) for f in READING_FIELDS[1:]]
-    return (None, doc["sensor_id"], *numbers, _nan_mask(*numbers))
+    return (None, _text(doc["sensor_id"]), *numbers, _nan_mask(*numbers))
 
 
 def parse_iso_utc_micros(text):
@@ -169,5 +175,5 @@ def judge_alert(payload):
     micros = parse_iso_utc_micros(doc["time"])
     if micros is None:
         return ("type:time",) + empty
-    return (None, doc["sensor_id"], _as_double(doc["temperature"]), _as_double(doc["z_score"]),
-            doc["severity"], micros)
+    return (None, _text(doc["sensor_id"]), _as_double(doc["temperature"]),
+            _as_double(doc["z_score"]), doc["severity"], micros)
