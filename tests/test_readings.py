@@ -27,6 +27,11 @@ def test_late_readings(spark, tables):
                 ["reading_id", "sensor_id", "time", "arrived_at", "prior_max_time", "lag_seconds"])
 
 
+def test_sensor_quality_report(spark, tables):
+    df = J.sensor_quality_report(spark, tables)
+    assert_same(df, duck(tables), J.SENSOR_QUALITY_REPORT_SQL, df.columns)
+
+
 def test_rescore_is_score_subset(spark, tables):
     late = {r.reading_id for r in J.late_readings(spark, tables).collect()}
     scored = [r for r in scoring_jobs.score_readings(spark, tables).collect() if r.reading_id in late]

@@ -37,3 +37,28 @@ def late_readings(readings: DataFrame, delay_seconds: int = 60,
                            & (lag_us > F.lit(int(delay_seconds) * 1_000_000)))
             .select("reading_id", "sensor_id", "time", "arrived_at", "prior_max_time",
                     F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
+
+
+def sensor_quality(readings: DataFrame, late: DataFrame) -> DataFrame:
+    """Per-sensor data-quality figures of the readings store.
+
+    Counts stored rows, distinct readings and the extra copies replays left,
+    readings without time or temperature, NaN temperatures, late arrivals
+    (``late`` holds one row per late reading_id) and the time span.  Copies
+    are first folded per (sensor_id, reading_id), both steps being partial
+    aggregates, so the busiest sensor never gathers in one task.
+    """
+    per_reading = (readings.groupBy("sensor_id", "reading_id")
+                   .agg(F.count(F.lit(1)).alias("_copies"), F.first("time").alias("_time"),
+                        F.first("temperature").alias("_temp")))
+    flagged = per_reading.join(late.select("reading_id", F.lit(True).alias("_late")),
+                               "reading_id", "left")
+    return flagged.groupBy("sensor_id").agg(
+        F.sum("_copies").alias("readings"),
+        F.count(F.lit(1)).alias("distinct_readings"),
+        F.sum(F.col("_copies") - 1).alias("replayed_copies"),
+        F.count_if(F.col("_time").isNull()).alias("null_time"),
+        F.count_if(F.col("_temp").isNull()).alias("null_temperature"),
+        F.count_if(F.isnan(F.col("_temp"))).alias("nan_temperature"),
+        F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("late_readings"),
+        F.min("_time").alias("first_time"), F.max("_time").alias("last_time"))

@@ -46,6 +46,14 @@ def rescore_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.join(late_ids, "reading_id", "left_semi")
 
 
+def sensor_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sensor data quality of the readings store: rows, distinct readings,
+    replayed copies, missing and NaN values, late arrivals and time span."""
+    readings = read_readings(spark, tables_dir, ["reading_id", "sensor_id", "time", "temperature"])
+    late = late_readings(spark, tables_dir).select("reading_id")
+    return R.sensor_quality(readings, late)
+
+
 DUPLICATE_READINGS_SQL = """
 SELECT reading_id, count(*) AS copies FROM sensor_readings GROUP BY 1 HAVING count(*) > 1
 """
@@ -62,3 +70,18 @@ SELECT d.reading_id, d.sensor_id, d."time", d.arrived_at, p.prior AS prior_max_t
 FROM d JOIN p USING (arrived_at, reading_id)
 WHERE d."time" IS NOT NULL AND epoch_us(d."time") < epoch_us(p.prior) - 60000000
 """
+
+SENSOR_QUALITY_REPORT_SQL = """
+WITH late AS (""" + LATE_READINGS_SQL + """),
+per_reading AS (
+  SELECT sensor_id, reading_id, count(*) AS copies, any_value("time") AS t, any_value(temperature) AS temp
+  FROM sensor_readings GROUP BY sensor_id, reading_id)
+SELECT p.sensor_id, sum(copies) AS readings, count(*) AS distinct_readings,
+       sum(copies - 1) AS replayed_copies, count(*) FILTER (WHERE t IS NULL) AS null_time,
+       count(*) FILTER (WHERE temp IS NULL) AS null_temperature,
+       count(*) FILTER (WHERE isnan(temp)) AS nan_temperature,
+       count(*) FILTER (WHERE l.reading_id IS NOT NULL) AS late_readings,
+       min(t) AS first_time, max(t) AS last_time
+FROM per_reading p LEFT JOIN late l ON p.reading_id = l.reading_id
+GROUP BY p.sensor_id
+"""
