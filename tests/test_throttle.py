@@ -96,3 +96,12 @@ def test_resume_from_state(spark, chunk_seconds):
                       initial_state=state)
     assert sorted(r.msg_id for r in first.collect()) + sorted(r.msg_id for r in second.collect()) \
         == sorted(whole, key=lambda m: (next(x for x in rows if x[0] == m)[2] > cut, m))
+
+
+def test_auto_chunk_width(spark):
+    from vigilant.operators.throttle import auto_chunk_seconds
+    rows = [("hot", i * US) for i in range(1000)] + [("cold", 5 * US)]
+    staged = spark.createDataFrame(rows, "_key string, _clock long")
+    assert auto_chunk_seconds(staged, [60], target_rows=5000) is None
+    width = auto_chunk_seconds(staged, [60], target_rows=100)
+    assert width >= (60 * 999) ** 0.5 and width >= 240
