@@ -142,3 +142,16 @@ def test_notification_text(spark):
     assert got[2] == "\n\U0001F6A8 ALERT [LOW]\n\nSensor: sensor_7 \nTemperature: 21.53\nZ-score: -0.71\n"
     assert got[3] == "\n\U0001F6A8 ALERT [HIGH]\n\nSensor: s1\nTemperature: 10000000.0\nZ-score: 2.68\n"
     assert got[4] is None
+
+
+def test_parse_forwarded_and_rank(spark):
+    from vigilant.streaming.bridge import forwarded
+    raw = spark.createDataFrame([(1, _payload()), (2, b'{"sensor_id":"s2","temperature":true,'
+                                                      b'"humidity":1,"timestamp":5}')],
+                                "msg_id long, value binary")
+    out = messages.parse_readings(forwarded(messages.validate_readings(raw))).orderBy("msg_id").collect()
+    assert (out[0].sensor_id, out[0].temperature, out[0].timestamp) == ("s1", 21.5, 1704067200.9)
+    assert out[1].temperature is None and out[1].humidity == 1.0
+    ranks = alert_queries.with_severity_rank(
+        spark.createDataFrame([("LOW",), ("CRITICAL",), ("critical",)], "severity string")).collect()
+    assert [r.severity_rank for r in ranks] == [1, 4, None]

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from vigilant.functions import jsonjudge
 from vigilant.functions.timecols import epoch_to_time, utc_text
-from vigilant.schemas import ALERT_FIELDS
+from vigilant.schemas import ALERT_FIELDS, WIRE_READING
 
 READING_VERDICT = T.StructType([
     T.StructField("reject_reason", T.StringType()),
@@ -94,6 +94,18 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("reject_reason").isNotNull())
 
 
+def parse_readings(forwarded: DataFrame, value_col: str = "value") -> DataFrame:
+    """Parse messages the bridge already accepted with the fixed wire schema.
+
+    This is the scoring job's cheap JVM parse (``from_json``) of the readings
+    topic; raw device messages must go through ``validate_readings`` first.
+    Other columns pass through.
+    """
+    parsed = F.from_json(F.col(value_col).cast("string"), WIRE_READING)
+    keep = [c for c in forwarded.columns if c != value_col]
+    return forwarded.select(*keep, parsed.alias("_wire")).select(*keep, "_wire.*")
+
+
 def with_event_time(wire: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
     """Add ``time``: epoch seconds with the fraction dropped, NULL when unusable."""
     return wire.withColumn("time", epoch_to_time(F.col(epoch_col)))
