@@ -41,6 +41,14 @@ def test_zscore_anomalies(spark, sf01, con):
                 ["reading_id", "window_start", "z_score"], digits=5)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stuck_sensor_windows(spark, folder):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = J.stuck_sensor_windows(spark, tables)
+    assert_same(df, duck(tables), J.STUCK_SENSOR_WINDOWS_SQL, df.columns)
+
+
 def test_single_pass_equals_join(spark, sf01):
     from vigilant.sources.tables import read_readings
     from vigilant.operators import scoring

@@ -171,6 +171,27 @@ def severity_breakdown(scored: DataFrame) -> DataFrame:
     return scored.groupBy("severity").agg(F.count(F.lit(1)).alias("scored_count"))
 
 
+def constant_windows(readings: DataFrame, size="30 seconds", min_readings: int = 5) -> DataFrame:
+    """Windows where a sensor repeated one temperature: a stuck device.
+
+    One row per (sensor_id, window_start) with at least ``min_readings``
+    non-NULL temperatures, all equal and not NaN; ``readings`` counts them
+    and ``temperature`` is the repeated value.  Constant windows are also
+    the ones scoring treats as NORMAL (stddev 0), so this lists the sensors
+    whose spikes the detector cannot see.
+    """
+    size_s = duration_seconds(size)
+    grouped = (scorable(readings)
+               .select("sensor_id", window_start(F.col("time"), size_s).alias("window_start"),
+                       F.col("temperature"))
+               .groupBy("sensor_id", "window_start")
+               .agg(F.count("temperature").alias("readings"), F.min("temperature").alias("_lo"),
+                    F.max("temperature").alias("_hi")))
+    return (grouped.filter((F.col("readings") >= min_readings) & (F.col("_lo") == F.col("_hi"))
+                           & ~F.isnan(F.col("_hi")))
+            .select("sensor_id", "window_start", "readings", F.col("_lo").alias("temperature")))
+
+
 def sensor_series(stats: DataFrame, sensor_id: str | None = None, start=None, end=None) -> DataFrame:
     """Mean temperature series of one sensor over [start, end), for charts."""
     out = stats

@@ -63,6 +63,15 @@ def zscore_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.zscore_anomalies(score_readings(spark, tables_dir), 2.0)
 
 
+STUCK_MIN_READINGS = 5
+
+
+def stuck_sensor_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30 s windows in which a sensor sent at least five readings, all with one temperature."""
+    return scoring.constant_windows(_scoring_input(spark, tables_dir), "30 seconds",
+                                    STUCK_MIN_READINGS)
+
+
 # Chart defaults: the busiest sensor over one morning.
 SERIES_SENSOR = "sensor_7"
 SERIES_START = datetime(2025, 6, 1, 6, 0, 0, tzinfo=timezone.utc)
@@ -130,3 +139,11 @@ SEVERITY_BREAKDOWN_SQL = ("SELECT severity, count(*) AS scored_count FROM ("
 
 ZSCORE_ANOMALIES_SQL = ("SELECT * FROM (" + SCORE_READINGS_SQL
                         + ") WHERE isnan(z_score) OR abs(z_score) > 2.0")
+
+STUCK_SENSOR_WINDOWS_SQL = """
+SELECT sensor_id, to_timestamp(floor(epoch_us("time") / 30000000) * 30) AS window_start,
+       count(temperature) AS readings, min(temperature) AS temperature
+FROM sensor_readings WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL
+GROUP BY 1, 2
+HAVING count(temperature) >= 5 AND min(temperature) = max(temperature) AND NOT isnan(max(temperature))
+"""
