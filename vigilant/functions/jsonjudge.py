@@ -1,7 +1,7 @@
 """Judging one JSON message by the rules of the bridge and of the alert consumer.
 
-Both original components parsed messages with Python's ``json`` module, whose
-grammar Spark's JSON readers do not share: it accepts bare ``NaN`` and
+The bridge and the alert consumer both read messages by Python's ``json`` grammar, which
+Spark's JSON readers do not share: it accepts bare ``NaN`` and
 ``Infinity``, reads ``1e999`` as infinity, keeps the last of repeated keys and
 treats booleans as integers.  These functions reproduce that grammar exactly
 and are applied to Arrow batches by the operators in ``operators.messages``;
@@ -98,7 +98,7 @@ def _nan_mask(*values) -> int:
 def judge_reading(payload, strict: bool = False):
     """Return (reject_reason, sensor_id, temperature, humidity, timestamp, nan_mask).
 
-    Lenient rules are the original bridge's: a field is present when its key
+    Lenient rules are the bridge's: a field is present when its key
     is; ``sensor_id`` must be a string (empty allowed), the three measures
     numbers, and a boolean passes as a number but carries no value.  Strict
     rules also refuse repeated keys and bare non-finite constants anywhere,

@@ -1,8 +1,8 @@
 """Window statistics, interval join, z-scores and severities.
 
 A reading is scored against the mean and sample standard deviation of its
-sensor's epoch-aligned tumbling window.  The original job joins readings to
-windows with ``start <= time <= end``, closed at both ends, so a reading
+sensor's epoch-aligned tumbling window.  Readings join windows with
+``start <= time <= end``, closed at both ends, so a reading
 exactly on a boundary is also scored against the previous window when that
 window holds readings of the sensor.
 

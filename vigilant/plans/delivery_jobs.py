@@ -36,7 +36,7 @@ def deliver_alerts(spark: SparkSession, tables_dir: str, gate=None, out_dir: str
 
 
 def deliver_alerts_open_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delivery as shipped, with no model: decode, throttle, store with new ids, notify.
+    """Delivery with no model (an open gate): decode, throttle, store with new ids, notify.
 
     Undecodable records go to a quarantine folder with their reason; the
     stored alerts and outbox are written under the job's folder, replacing

@@ -13,7 +13,7 @@ VERDICT_COLUMNS = ["msg_id", "reject_reason", "sensor_id", "temperature", "humid
 
 
 def validate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw device message judged by the original bridge's rules."""
+    """Every raw device message judged by the bridge's lenient rules."""
     raw = read_messages(spark, tables_dir, ["msg_id", "value"])
     return M.validate_readings(raw, strict=False).select(*VERDICT_COLUMNS)
 

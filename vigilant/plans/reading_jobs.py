@@ -37,13 +37,14 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rescore_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the late readings against statistics of all stored readings.
 
-    The late ids semi-join the scored readings; the scoring itself is the
-    ordinary closed-end job over the whole table.
+    Window statistics are aggregated over the whole table, but only the late
+    rows (a semi-join on the late ids, copies kept) are joined to them, so
+    the scoring join is as small as the backlog.
     """
     readings = read_readings(spark, tables_dir, ["reading_id", "sensor_id", "time", "temperature"])
-    scored = scoring.score_readings(readings, "30 seconds", closed_end=True)
     late_ids = late_readings(spark, tables_dir).select("reading_id")
-    return scored.join(late_ids, "reading_id", "left_semi")
+    late_rows = readings.join(late_ids, "reading_id", "left_semi")
+    return scoring.score_readings(late_rows, "30 seconds", closed_end=True, stats_from=readings)
 
 
 def sensor_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def throttle_alerts_arrival_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Throttled as the original consumer did: arrival order, publication clock.
+    """Throttled on the arrival clock: delivery order, publication time as the clock.
 
     Records are taken in (published_at, msg_id) order, which is delivery
     order as long as publication times do not run backwards.
