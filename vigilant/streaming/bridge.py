@@ -12,9 +12,13 @@ from vigilant.streaming.common import exists, start
 
 
 def forwarded(judged: DataFrame) -> DataFrame:
-    """Accepted messages re-encoded as compact JSON of their four fields."""
-    body = F.struct("sensor_id", "temperature", "humidity", "timestamp")
-    return messages.accepted(judged).select("msg_id", F.to_json(body).alias("value"))
+    """Accepted messages, forwarded as the JSON text they arrived with.
+
+    Accepted payloads are valid UTF-8 JSON objects, so the text is forwarded
+    unchanged: every value (booleans, NaN, extra fields) means what it meant
+    on arrival, and ``parse_readings`` reads it with the fixed schema.
+    """
+    return messages.accepted(judged).select("msg_id", F.col("value").cast("string").alias("value"))
 
 
 def quarantined(judged: DataFrame) -> DataFrame:
