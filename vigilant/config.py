@@ -47,11 +47,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def input_fingerprint(spark: SparkSession, source: str) -> str:
+    """Digest of a folder's file listing (path, size, modification time).
+
+    Changes whenever the input files change, without reading them.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(source)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8"))
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job's outputs on one input folder.
+    """A stable folder for one job's outputs on one version of an input folder.
 
-    The same job on the same input always lands in the same place, which is
-    what makes reruns replace rather than add.
+    The same job on the same input files always lands in the same place, so
+    a rerun finds its committed output instead of adding to it; changed
+    input files get a new folder.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/vigilant/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/vigilant/{job}/{input_fingerprint(spark, source)}"

@@ -21,8 +21,8 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_reading_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the readings store with each reading once; returns the written table.
 
-    The output folder is replaced as a whole, so running the job twice gives
-    the same table.
+    The table is written once per version of the input: running the job
+    again on the same input finds the committed table and returns it.
     """
     target = out_dir or job_dir(spark, "readings_dedup", tables_dir)
     deduped = R.dedup_readings(read_readings(spark, tables_dir)).select(*R.READING_COLUMNS)

@@ -1,27 +1,59 @@
-"""Sinks that can be retried without duplicating rows.
+"""Sinks that can be retried without duplicating rows and without deleting anything.
 
-Batch jobs replace their output folder as a whole; appends are keyed by a
-batch id so that writing the same batch again replaces what it wrote before.
+A written folder counts once Spark's ``_SUCCESS`` marker is in it.  Writing
+to a committed folder again is a no-op that returns what is there, so a
+rerun on the same input adds nothing; a folder that exists without the
+marker is left alone and reported, never overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing ``path``, and return the written table."""
-    writer = df.write.mode("overwrite")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as Parquet at ``path`` unless a committed copy is there.
+
+    Returns True when it wrote.  Raises FileExistsError for an uncommitted
+    folder (an interrupted write) rather than deleting it.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return False
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists without a _SUCCESS marker; inspect or remove it")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return True
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once at ``path`` and return the table found there."""
+    write_once(df, path, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int | str) -> None:
-    """Write one batch into its own ``batch=<id>`` folder under ``path``.
+def append_batch(df: DataFrame, path: str, batch_id: int | str) -> bool:
+    """Append one batch as its own ``batch=<id>`` folder under ``path``.
 
-    A retried or replayed batch overwrites its own folder and nothing else,
-    which makes the append idempotent.
+    A batch that was already appended is not written again, which makes the
+    append idempotent.  Returns True when it wrote.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return write_once(df, f"{path}/batch={batch_id}")
