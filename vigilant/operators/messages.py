@@ -112,10 +112,17 @@ def with_event_time(wire: DataFrame, epoch_col: str = "timestamp") -> DataFrame:
 
 
 def readings_from_messages(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Accepted messages as readings: reading_id = msg_id, time from the payload."""
-    judged = accepted(validate_readings(raw.select("msg_id", "value"), strict))
-    return with_event_time(judged).select(
-        F.col("msg_id").alias("reading_id"), "time", "sensor_id", "temperature", "humidity")
+    """Accepted messages as readings: reading_id = msg_id, time from the payload.
+
+    When the messages carry ``received_at`` it becomes the reading's
+    ``arrived_at``, the arrival order later jobs use to find late readings.
+    """
+    arrival = ["received_at"] if "received_at" in raw.columns else []
+    judged = accepted(validate_readings(raw.select("msg_id", *arrival, "value"), strict))
+    out = [F.col("msg_id").alias("reading_id"), "time", "sensor_id", "temperature", "humidity"]
+    if arrival:
+        out.append(F.col("received_at").alias("arrived_at"))
+    return with_event_time(judged).select(*out)
 
 
 def encode_alerts(alerts: DataFrame) -> DataFrame:
