@@ -25,3 +25,22 @@ def test_group_map_sums(spark):
         assert got == {k: (40, float(sum(i for i in range(200) if i % 5 == k))) for k in range(5)}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_group_fold_carries_state_within_runs(spark):
+    from vigilant.operators.grouped import group_fold
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        rows = [(r, g, i) for r in range(3) for g in range(6) for i in range(4)]
+        df = spark.createDataFrame(rows, "r long, g long, i long")
+
+        def step(group, state):
+            total = (state or 0) + len(group)
+            return pd.DataFrame({"r": [group["r"].iat[0]], "g": [group["g"].iat[0]], "seen": [total]}), total
+
+        schema = T.StructType([T.StructField("r", T.LongType()), T.StructField("g", T.LongType()),
+                               T.StructField("seen", T.LongType())])
+        out = {(x.r, x.g): x.seen for x in group_fold(df, ["r"], ["g"], ["i"], step, schema, 2).collect()}
+        assert out == {(r, g): 4 * (g + 1) for r in range(3) for g in range(6)}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
