@@ -105,3 +105,29 @@ def test_auto_chunk_width(spark):
     assert auto_chunk_seconds(staged, [60], target_rows=5000) is None
     width = auto_chunk_seconds(staged, [60], target_rows=100)
     assert width >= (60 * 999) ** 0.5 and width >= 240
+
+
+def test_sequential_fold_with_backward_clock(spark):
+    from vigilant.operators.throttle import sequential_throttle
+    from vigilant.plans.throttle_jobs import clock_runs_backwards
+    rng = np.random.default_rng(11)
+    rows = [(i, f"s{rng.integers(0, 3)}", T0 + timedelta(seconds=int(rng.integers(0, 600))),
+             ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(500)]
+    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, published_at timestamp, severity string")
+    assert clock_runs_backwards(df, "msg_id", "published_at")
+    got = sorted(r.msg_id for r in sequential_throttle(df, "sensor_id", "published_at", ["msg_id"], 60).collect())
+    ordered = sorted(rows, key=lambda x: (x[1], x[0]))
+    want = _expected([(k, int((tm - T0).total_seconds() * US), RANK[s], i) for i, k, tm, s in ordered], 60)
+    assert got == want
+    monotone = spark.createDataFrame([(i, T0 + timedelta(seconds=i)) for i in range(50)],
+                                     "msg_id long, published_at timestamp")
+    assert not clock_runs_backwards(monotone, "msg_id", "published_at")
+
+
+def test_arrival_clock_table(spark, sf01):
+    alerts = message_jobs.valid_alert_messages(spark, sf01, with_published=True).collect()
+    ordered = sorted(alerts, key=lambda a: (a.sensor_id, a.msg_id))
+    want = _expected([(a.sensor_id, int(a.published_at.timestamp() * US), RANK[a.severity], a.msg_id)
+                      for a in ordered], 60)
+    got = sorted(r.msg_id for r in throttle_jobs.throttle_alerts_arrival_clock(spark, sf01).collect())
+    assert got == want
