@@ -32,6 +32,12 @@ def test_sensor_quality_report(spark, tables):
     assert_same(df, duck(tables), J.SENSOR_QUALITY_REPORT_SQL, df.columns)
 
 
+def test_sensor_silences(spark, tables):
+    df = J.sensor_silences(spark, tables)
+    assert df.count() > 0
+    assert_same(df, duck(tables), J.SENSOR_SILENCES_SQL, df.columns)
+
+
 def test_rescore_is_score_subset(spark, tables):
     late = {r.reading_id for r in J.late_readings(spark, tables).collect()}
     scored = [r for r in scoring_jobs.score_readings(spark, tables).collect() if r.reading_id in late]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilant.operators.ordered import with_prior_max
@@ -62,3 +62,28 @@ def sensor_quality(readings: DataFrame, late: DataFrame) -> DataFrame:
         F.count_if(F.isnan(F.col("_temp"))).alias("nan_temperature"),
         F.count_if(F.coalesce(F.col("_late"), F.lit(False))).alias("late_readings"),
         F.min("_time").alias("first_time"), F.max("_time").alias("last_time"))
+
+
+def reading_gaps(readings: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
+    """Silences longer than ``min_gap_seconds`` between consecutive readings of a sensor.
+
+    Inside one bucket of ``min_gap_seconds`` no two consecutive readings can
+    be that far apart, so every such gap runs from the last reading of a
+    non-empty bucket to the first reading of the sensor's next non-empty
+    bucket.  Readings are first reduced to per-(sensor, bucket) first and
+    last times (a partial aggregate); the ordered step then runs over a
+    sensor's buckets, whose number is set by the time span and not by how
+    many readings a busy sensor sends.
+    """
+    size_us = int(min_gap_seconds) * 1_000_000
+    us = F.unix_micros(F.col("time"))
+    buckets = (readings.filter(F.col("time").isNotNull() & F.col("sensor_id").isNotNull())
+               .groupBy("sensor_id", F.floor(us / F.lit(size_us)).alias("_bucket"))
+               .agg(F.min(us).alias("_first"), F.max(us).alias("_last")))
+    w = Window.partitionBy("sensor_id").orderBy("_bucket")
+    paired = buckets.withColumn("_next_first", F.lead("_first").over(w))
+    gap_us = F.col("_next_first") - F.col("_last")
+    return (paired.filter(gap_us > F.lit(size_us))
+            .select("sensor_id", F.timestamp_micros(F.col("_last")).alias("gap_start"),
+                    F.timestamp_micros(F.col("_next_first")).alias("gap_end"),
+                    (gap_us / F.lit(1_000_000)).cast("long").alias("gap_seconds")))

@@ -55,6 +55,16 @@ def sensor_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sensor_quality(readings, late)
 
 
+# A device silent for more than five minutes is worth a look.
+SILENCE_S = 300
+
+
+def sensor_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps of more than five minutes between consecutive readings of a sensor."""
+    readings = read_readings(spark, tables_dir, ["sensor_id", "time"])
+    return R.reading_gaps(readings, SILENCE_S)
+
+
 DUPLICATE_READINGS_SQL = """
 SELECT reading_id, count(*) AS copies FROM sensor_readings GROUP BY 1 HAVING count(*) > 1
 """
@@ -86,3 +96,12 @@ SELECT p.sensor_id, sum(copies) AS readings, count(*) AS distinct_readings,
 FROM per_reading p LEFT JOIN late l ON p.reading_id = l.reading_id
 GROUP BY p.sensor_id
 """
+
+SENSOR_SILENCES_SQL = """
+WITH t AS (SELECT sensor_id, epoch_us("time") AS us FROM sensor_readings
+           WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL),
+n AS (SELECT sensor_id, us, lead(us) OVER (PARTITION BY sensor_id ORDER BY us) AS next_us FROM t)
+SELECT sensor_id, make_timestamp(us) AS gap_start, make_timestamp(next_us) AS gap_end,
+       CAST((next_us - us) // 1000000 AS BIGINT) AS gap_seconds
+FROM n WHERE next_us - us > 300000000
+"""
