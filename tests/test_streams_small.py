@@ -39,11 +39,16 @@ def test_late_row_left_out_of_stream_scores(spark, tmp_path):
     q.awaitTermination()
     kept = spark.read.parquet(str(tmp_path / "ontime")).filter("reading_id IS NOT NULL")
     assert sorted(r.reading_id for r in kept.collect()) == [0, 1, 2, 4]
+    state_rows = []
     for tag in ("end", "end-closing"):
         ontime.close_input(spark, str(tmp_path / "ontime"), tag)
         feed = spark.readStream.schema(SENSOR_READINGS).parquet(str(tmp_path / "ontime") + "/batch=*")
-        scoring.start_anomaly_writer(feed, str(tmp_path / "anomalies"), str(tmp_path / "ck2"),
-                                     threshold=-1.0, trigger={"availableNow": True}).awaitTermination()
+        query = scoring.start_anomaly_writer(feed, str(tmp_path / "anomalies"), str(tmp_path / "ck2"),
+                                             threshold=-1.0, trigger={"availableNow": True})
+        query.awaitTermination()
+        state_rows.append(sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]))
+    # Every real window closed and left the state; only the end marker's own window remains.
+    assert state_rows[-1] <= 2
     scored = spark.read.parquet(str(tmp_path / "anomalies")).collect()
     # The reading at second 210 closes window [180, 210) and opens [210, 240): scored twice.
     assert sorted(r.reading_id for r in scored) == [0, 1, 2, 2, 4]
