@@ -58,7 +58,7 @@ def notification_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 _PAGE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY "time" DESC NULLS FIRST, id DESC) AS INTEGER) AS position,
        id, sensor_id, temperature, z_score, severity,
-       strftime("time", '%Y-%m-%d %H:%M:%S') AS "time"
+       strftime(timezone('UTC', "time"), '%Y-%m-%d %H:%M:%S') AS "time"
 FROM (SELECT * FROM sensor_alerts {where} ORDER BY "time" DESC NULLS FIRST, id DESC LIMIT {limit})
 """
 
@@ -74,7 +74,8 @@ SELECT sensor_id, severity, count(*) AS alert_count FROM sensor_alerts GROUP BY
 """
 
 ALERT_VOLUME_BY_HOUR_SQL = """
-SELECT date_trunc('hour', "time") AS hour_start, severity, count(*) AS alert_count
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "time"))) AS hour_start, severity,
+       count(*) AS alert_count
 FROM sensor_alerts WHERE "time" IS NOT NULL GROUP BY 1, 2
 """
 

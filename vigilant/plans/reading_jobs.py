@@ -101,7 +101,8 @@ SENSOR_SILENCES_SQL = """
 WITH t AS (SELECT sensor_id, epoch_us("time") AS us FROM sensor_readings
            WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL),
 n AS (SELECT sensor_id, us, lead(us) OVER (PARTITION BY sensor_id ORDER BY us) AS next_us FROM t)
-SELECT sensor_id, make_timestamp(us) AS gap_start, make_timestamp(next_us) AS gap_end,
+SELECT sensor_id, timezone('UTC', make_timestamp(us)) AS gap_start,
+       timezone('UTC', make_timestamp(next_us)) AS gap_end,
        CAST((next_us - us) // 1000000 AS BIGINT) AS gap_seconds
 FROM n WHERE next_us - us > 300000000
 """
