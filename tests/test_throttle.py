@@ -131,3 +131,37 @@ def test_arrival_clock_table(spark, sf01):
                       for a in ordered], 60)
     got = sorted(r.msg_id for r in throttle_jobs.throttle_alerts_arrival_clock(spark, sf01).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("chunk_seconds", [61, 150])
+def test_parallel_stitch_matches_fold(spark, chunk_seconds):
+    rng = np.random.default_rng(100 + chunk_seconds)
+    rows = []
+    for i in range(1500):
+        key = "hot" if rng.random() < 0.6 else f"s{rng.integers(0, 5)}"
+        clock = int(rng.integers(0, 2000)) * US
+        rows.append((i, key, T0 + timedelta(microseconds=clock),
+                     ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]))
+    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
+    ordered = sorted(rows, key=lambda x: (x[1], x[2], x[0]))
+    for cooldown in (0, 5, 60):
+        got = sorted(r.msg_id for r in throttle(df, cooldowns=[cooldown], chunk_seconds=chunk_seconds,
+                                                   parallel_stitch=True).collect())
+        want = _expected([(k, int((tm - T0).total_seconds() * US), RANK[s], i)
+                          for i, k, tm, s in ordered], cooldown)
+        assert got == want, cooldown
+
+
+def test_parallel_stitch_resumes_from_state(spark):
+    from vigilant.operators.throttle import last_sent_state
+    rng = np.random.default_rng(5)
+    rows = [(i, f"s{rng.integers(0, 3)}", T0 + timedelta(seconds=int(rng.integers(0, 1000))),
+             ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(700)]
+    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
+    cut = T0 + timedelta(seconds=505)
+    whole = set(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=None).collect())
+    first = throttle(df.filter(df.time <= cut), cooldowns=[60], chunk_seconds=50, parallel_stitch=True)
+    second = throttle(df.filter(df.time > cut), cooldowns=[60], chunk_seconds=50,
+                      initial_state=last_sent_state(first), parallel_stitch=True)
+    got = set(r.msg_id for r in first.collect()) | set(r.msg_id for r in second.collect())
+    assert got == whole

@@ -1,0 +1,145 @@
+"""The throttle's per-key stitch as a parallel prefix over chunks.
+
+For one key and cooldown C, chunk i of width W >= C is entered with a *state*:
+the clock and rank of the key's last sent alert.  A state older than C
+before the chunk start acts like no state at all (the chunk's first alert is
+sent), so the states that matter are "quiet" plus the exits of chunk i-1
+that lie within C of chunk i.  Every (chunk, state) node has exactly one
+successor node in the next chunk, computed for all chunks in parallel from
+the chunk's heads.  The path taken from the first chunk is then found by
+pointer doubling (successors 1, 2, 4, ... chunks ahead, one self-join per
+level) and a descending marking pass (one join per level): about 2 log2 K
+distributed joins for K chunks, and no key is gathered in one task.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vigilant.operators.grouped import group_map
+
+QUIET = np.iinfo(np.int64).min   # clock of the "no recent state" node
+US = 1_000_000
+NODE = ["_key", "_cooldown", "_ord", "_sc", "_sr"]
+
+_EDGE_SCHEMA = T.StructType([
+    T.StructField("_key", T.StringType()), T.StructField("_cooldown", T.IntegerType()),
+    T.StructField("_chunk", T.LongType()), T.StructField("_ord", T.LongType()),
+    T.StructField("_sc", T.LongType()), T.StructField("_sr", T.IntegerType()),
+    T.StructField("_tc", T.LongType()), T.StructField("_tr", T.IntegerType()),
+    T.StructField("_entry_pos", T.LongType()),
+])
+
+
+def _edges_fn(width_us: int):
+    def edges(pdf: pd.DataFrame) -> pd.DataFrame:
+        heads = pdf[pdf["_kind"] == 0].sort_values("_head_pos", kind="mergesort")
+        inputs = pdf[pdf["_kind"] == 1]
+        key, cd = pdf["_key"].iat[0], int(pdf["_cooldown"].iat[0])
+        chunk, ord_ = int(pdf["_chunk"].iat[0]), int(pdf["_ord"].iat[0])
+        nxt = pdf["_next_chunk"].iat[0]
+        adjacent = (not pd.isna(nxt)) and int(nxt) == chunk + 1
+        c_us = cd * US
+        hc = heads["_head_clock"].to_numpy(np.int64)
+        hr = heads["_head_rank"].to_numpy(np.int64)
+        pos = heads["_head_pos"].to_numpy(np.int64)
+        ec = heads["_exit_clock"].to_numpy(np.int64)
+        er = heads["_exit_rank"].to_numpy(np.int64)
+        n = len(hc)
+        first_above = np.array([int(np.argmax(hr > q)) if (hr > q).any() else n for q in range(5)])
+        sc = inputs["_sc"].to_numpy(np.int64)
+        sr = inputs["_sr"].to_numpy(np.int64)
+        quiet = sc == QUIET
+        safe = np.where(quiet, 0, sc)
+        by_time = np.where(quiet, 0, np.searchsorted(hc, safe + c_us, side="right"))
+        by_rank = np.where(quiet, 0, first_above[np.clip(sr, 0, 4)])
+        e = np.minimum(by_time, by_rank)
+        has = e < n
+        ee = np.minimum(e, max(n - 1, 0))
+        out_c = np.where(has, ec[ee], QUIET)
+        out_r = np.where(has, er[ee], 0)
+        recent = has & adjacent & (out_c >= (chunk + 1) * width_us - c_us)
+        return pd.DataFrame({
+            "_key": key, "_cooldown": cd, "_chunk": chunk, "_ord": ord_, "_sc": sc, "_sr": sr,
+            "_tc": np.where(recent, out_c, QUIET), "_tr": np.where(recent, out_r, 0),
+            "_entry_pos": np.where(has, pos[ee], -1)})
+    return edges
+
+
+def parallel_entries(heads: DataFrame, width_us: int, initial: DataFrame | None = None) -> DataFrame:
+    """Entry head of every chunk that sends: (_key, _chunk, _cooldown, _entry_pos).
+
+    ``heads`` is the head table of the chunked throttle; ``initial`` holds
+    (_key, _init_clock, _init_rank) memory carried in from earlier alerts.
+    """
+    spark = heads.sparkSession
+    w = Window.partitionBy("_key", "_cooldown").orderBy("_chunk")
+    chunks = (heads.select("_key", "_cooldown", "_chunk").distinct()
+              .withColumn("_ord", (F.row_number().over(w) - 1).cast("long"))
+              .withColumn("_next_chunk", F.lead("_chunk").over(w))).checkpoint(eager=True)
+    c_us = F.col("_cooldown").cast("long") * F.lit(US)
+    recent = (heads.filter(F.col("_exit_clock") >= (F.col("_chunk") + 1) * F.lit(width_us) - c_us)
+              .select("_key", "_cooldown", (F.col("_chunk") + 1).alias("_chunk"),
+                      F.col("_exit_clock").alias("_sc"), F.col("_exit_rank").cast("int").alias("_sr"))
+              .distinct())
+    quiet = chunks.select("_key", "_cooldown", "_chunk", F.lit(int(QUIET)).alias("_sc"),
+                          F.lit(0).alias("_sr"))
+    inputs = recent.join(chunks.select("_key", "_cooldown", "_chunk"), ["_key", "_cooldown", "_chunk"],
+                         "left_semi").unionByName(quiet)
+    start = chunks.filter(F.col("_ord") == 0).select("_key", "_cooldown", "_chunk", "_ord")
+    if initial is not None:
+        carried = (start.join(initial, "_key")
+                   .filter(F.col("_init_clock").isNotNull()
+                           & (F.col("_init_clock") >= F.col("_chunk") * F.lit(width_us) - c_us))
+                   .select("_key", "_cooldown", "_chunk", F.col("_init_clock").alias("_sc"),
+                           F.col("_init_rank").cast("int").alias("_sr")))
+        inputs = inputs.unionByName(carried)
+        start_nodes = (start.join(carried.select("_key", "_cooldown", "_sc", "_sr"),
+                                  ["_key", "_cooldown"], "left")
+                       .select("_key", "_cooldown", "_ord",
+                               F.coalesce("_sc", F.lit(int(QUIET))).alias("_sc"),
+                               F.coalesce("_sr", F.lit(0)).alias("_sr")))
+    else:
+        start_nodes = start.select("_key", "_cooldown", "_ord", F.lit(int(QUIET)).alias("_sc"),
+                                   F.lit(0).alias("_sr"))
+    head_rows = heads.select("_key", "_cooldown", "_chunk", F.lit(0).alias("_kind"), "_head_pos",
+                             "_head_clock", "_head_rank", "_exit_clock", "_exit_rank",
+                             F.lit(None).cast("long").alias("_sc"), F.lit(None).cast("int").alias("_sr"))
+    input_rows = inputs.select("_key", "_cooldown", "_chunk", F.lit(1).alias("_kind"),
+                               F.lit(None).cast("long").alias("_head_pos"),
+                               F.lit(None).cast("long").alias("_head_clock"),
+                               F.lit(None).cast("int").alias("_head_rank"),
+                               F.lit(None).cast("long").alias("_exit_clock"),
+                               F.lit(None).cast("int").alias("_exit_rank"), "_sc", "_sr")
+    both = head_rows.unionByName(input_rows).join(chunks, ["_key", "_cooldown", "_chunk"])
+    edges = group_map(both, ["_key", "_cooldown", "_chunk"], ["_kind", "_head_pos"],
+                      _edges_fn(width_us), _EDGE_SCHEMA).checkpoint(eager=True)
+
+    # Level 0 jumps one chunk; level k+1 composes level k with itself.
+    jump = edges.select(*NODE, (F.col("_ord") + 1).alias("_dord"), F.col("_tc").alias("_dc"),
+                        F.col("_tr").alias("_dr"))
+    longest = chunks.agg(F.max("_ord")).first()[0] or 0
+    levels = [jump]
+    for _ in range(max(1, math.ceil(math.log2(longest + 1)))):
+        j = levels[-1]
+        nxt = j.alias("a").join(
+            j.alias("b"),
+            (F.col("a._key") == F.col("b._key")) & (F.col("a._cooldown") == F.col("b._cooldown"))
+            & (F.col("a._dord") == F.col("b._ord")) & (F.col("a._dc") == F.col("b._sc"))
+            & (F.col("a._dr") == F.col("b._sr")))
+        levels.append(nxt.select(*[F.col(f"a.{c}") for c in NODE], F.col("b._dord"), F.col("b._dc"),
+                                 F.col("b._dr")).checkpoint(eager=True))
+    # Mark the path: from the start, add the node 2^k chunks ahead, highest level first.
+    path = start_nodes
+    for j in reversed(levels):
+        ahead = path.join(j, NODE).select("_key", "_cooldown", F.col("_dord").alias("_ord"),
+                                          F.col("_dc").alias("_sc"), F.col("_dr").alias("_sr"))
+        path = path.unionByName(ahead).checkpoint(eager=True)
+    chosen = edges.join(path, NODE, "left_semi").filter(F.col("_entry_pos") >= 0)
+    return chosen.select("_key", "_chunk", "_cooldown", "_entry_pos")
