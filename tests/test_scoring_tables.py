@@ -26,6 +26,18 @@ def test_score_readings(spark, sf01, con):
                 digits=5)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (J.hourly_window_stats, J.HOURLY_WINDOW_STATS_SQL),
+    (J.score_readings_half_open, J.SCORE_READINGS_HALF_OPEN_SQL),
+    (J.score_readings_hourly, J.SCORE_READINGS_HOURLY_SQL),
+    (J.sensor_mean_series, J.SENSOR_MEAN_SERIES_SQL),
+])
+def test_more_scoring_jobs(spark, sf01, con, job, sql):
+    df = job(spark, sf01)
+    cols = [c for c in df.columns if c not in ("temperature",)]
+    assert_same(df, con, sql, cols, digits=5)
+
+
 def test_alert_candidates(spark, sf01, con):
     df = J.alert_candidates(spark, sf01)
     assert_same(df, con, J.ALERT_CANDIDATES_SQL, ["reading_id", "window_start", "severity"])

@@ -99,12 +99,14 @@ def sensor_mean_series(spark: SparkSession, tables_dir: str, sensor_id: str = SE
     return scoring.sensor_series(stats, sensor_id, start, end)
 
 
-WINDOW_STATS_SQL = """
+def window_stats_sql(size_seconds: int) -> str:
+    """DuckDB statement of ``window_stats`` for windows of ``size_seconds``."""
+    return f"""
 WITH r AS (
   SELECT sensor_id, temperature,
-         to_timestamp(floor(epoch_us("time") / 30000000) * 30) AS window_start
+         to_timestamp(floor(epoch_us("time") / {size_seconds * 1_000_000}) * {size_seconds}) AS window_start
   FROM sensor_readings WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL)
-SELECT sensor_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
+SELECT sensor_id, window_start, window_start + INTERVAL {size_seconds} SECOND AS window_end,
        CASE WHEN min(temperature) = max(temperature) AND NOT isnan(max(temperature))
             THEN min(temperature) ELSE avg(temperature) END AS mean_temp,
        CASE WHEN count(temperature) >= 2 AND min(temperature) = max(temperature)
@@ -113,16 +115,19 @@ SELECT sensor_id, window_start, window_start + INTERVAL 30 SECOND AS window_end,
 FROM r GROUP BY sensor_id, window_start
 """
 
-SCORE_READINGS_SQL = """
+
+def score_readings_sql(size_seconds: int, closed_end: bool) -> str:
+    """DuckDB statement of ``score_readings`` as an interval join, closed or half-open."""
+    end_test = 'r."time" <= s.window_end' if closed_end else 'r."time" < s.window_end'
+    return f"""
 WITH r AS (
-  SELECT reading_id, sensor_id, "time", temperature,
-         to_timestamp(floor(epoch_us("time") / 30000000) * 30) AS own_start
-  FROM sensor_readings WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL),
-s AS (""" + WINDOW_STATS_SQL + """),
+  SELECT reading_id, sensor_id, "time", temperature FROM sensor_readings
+  WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL),
+s AS ({window_stats_sql(size_seconds)}),
 j AS (
   SELECT r.reading_id, r.sensor_id, r."time", r.temperature, s.window_start, s.mean_temp, s.stddev_temp
   FROM r JOIN s ON r.sensor_id = s.sensor_id
-   AND s.window_start <= r."time" AND r."time" <= s.window_end),
+   AND s.window_start <= r."time" AND {end_test}),
 z AS (
   SELECT *, CASE WHEN stddev_temp IS NULL OR stddev_temp = 0 THEN 0.0
                  ELSE (temperature - mean_temp) / stddev_temp END AS z_score FROM j)
@@ -132,6 +137,20 @@ SELECT *, CASE WHEN isnan(z_score) OR abs(z_score) > 1.5 THEN 'CRITICAL'
 FROM z
 """
 
+
+WINDOW_STATS_SQL = window_stats_sql(30)
+HOURLY_WINDOW_STATS_SQL = window_stats_sql(3600)
+SCORE_READINGS_SQL = score_readings_sql(30, closed_end=True)
+SCORE_READINGS_HALF_OPEN_SQL = score_readings_sql(30, closed_end=False)
+SCORE_READINGS_HOURLY_SQL = score_readings_sql(3600, closed_end=True)
+
+SENSOR_MEAN_SERIES_SQL = """
+SELECT sensor_id, window_start, mean_temp FROM (""" + WINDOW_STATS_SQL + """)
+WHERE sensor_id = 'sensor_7'
+  AND window_start >= TIMESTAMPTZ '2025-06-01 06:00:00+00'
+  AND window_start < TIMESTAMPTZ '2025-06-01 12:00:00+00'
+"""
+
 ALERT_CANDIDATES_SQL = "SELECT * FROM (" + SCORE_READINGS_SQL + ") WHERE severity <> 'NORMAL'"
 
 SEVERITY_BREAKDOWN_SQL = ("SELECT severity, count(*) AS scored_count FROM ("
