@@ -32,6 +32,15 @@ def test_sensor_quality_report(spark, tables):
     assert_same(df, duck(tables), J.SENSOR_QUALITY_REPORT_SQL, df.columns)
 
 
+def test_rescore_and_dedup_statements(spark, tables, tmp_path):
+    con = duck(tables)
+    rescored = J.rescore_late_readings(spark, tables)
+    assert_same(rescored, con, J.RESCORE_LATE_READINGS_SQL,
+                ["reading_id", "window_start", "severity", "z_score"], digits=5)
+    deduped = J.dedup_reading_store(spark, tables, str(tmp_path / "dedup"))
+    assert_same(deduped, con, J.DEDUP_READING_STORE_SQL, deduped.columns)
+
+
 def test_sensor_silences(spark, tables):
     df = J.sensor_silences(spark, tables)
     assert df.count() > 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilant.config import job_dir
 from vigilant.operators import readings as R
 from vigilant.operators import scoring
+from vigilant.plans.scoring_jobs import SCORE_READINGS_SQL
 from vigilant.sources.sinks import write_table
 from vigilant.sources.tables import read_readings
 
@@ -106,3 +107,12 @@ SELECT sensor_id, timezone('UTC', make_timestamp(us)) AS gap_start,
        CAST((next_us - us) // 1000000 AS BIGINT) AS gap_seconds
 FROM n WHERE next_us - us > 300000000
 """
+
+RESCORE_LATE_READINGS_SQL = """
+SELECT s.* FROM (""" + SCORE_READINGS_SQL + """) s
+WHERE s.reading_id IN (SELECT reading_id FROM (""" + LATE_READINGS_SQL + """))
+"""
+
+DEDUP_READING_STORE_SQL = """
+SELECT DISTINCT reading_id, "time", sensor_id, temperature, humidity, arrived_at FROM sensor_readings
+"""
