@@ -165,3 +165,10 @@ def test_parallel_stitch_resumes_from_state(spark):
                       initial_state=last_sent_state(first), parallel_stitch=True)
     got = set(r.msg_id for r in first.collect()) | set(r.msg_id for r in second.collect())
     assert got == whole
+
+
+def test_readings_to_sent_alerts_statement(spark, sf01):
+    from tests.oracle import assert_same, duck
+    df = throttle_jobs.readings_to_sent_alerts(spark, sf01)
+    assert_same(df, duck(sf01), throttle_jobs.READINGS_TO_SENT_ALERTS_SQL,
+                ["reading_id", "window_start", "sensor_id", "severity"])

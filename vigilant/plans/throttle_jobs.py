@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vigilant.operators.ordered import with_prior_max
 from vigilant.operators.throttle import sequential_throttle, throttle
 from vigilant.plans import message_jobs, scoring_jobs
+from vigilant.plans.scoring_jobs import ALERT_CANDIDATES_SQL
 from vigilant.sources.tables import read_alert_messages
 
 COOLDOWN_S = 60
@@ -71,3 +72,24 @@ def readings_to_sent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def messages_to_sent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages to sent alerts: judge, score, keep candidates, throttle."""
     return _throttle_candidates(message_jobs.messages_to_alert_candidates(spark, tables_dir))
+
+
+# The throttle as a recursive fold: one step per candidate of each sensor, in
+# (time, reading_id, window_start) order, carrying the last sent time and rank.
+READINGS_TO_SENT_ALERTS_SQL = """
+WITH RECURSIVE o AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY "time", reading_id, window_start) AS rn,
+         CASE severity WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3 ELSE 4 END AS rk,
+         epoch_us("time") AS us
+  FROM (""" + ALERT_CANDIDATES_SQL + """)),
+f AS (
+  SELECT sensor_id, rn, us AS last_us, rk AS last_rk, true AS sent FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.sensor_id, o.rn,
+         CASE WHEN o.us > f.last_us + 60000000 OR o.rk > f.last_rk THEN o.us ELSE f.last_us END,
+         CASE WHEN o.us > f.last_us + 60000000 OR o.rk > f.last_rk THEN o.rk ELSE f.last_rk END,
+         o.us > f.last_us + 60000000 OR o.rk > f.last_rk
+  FROM f JOIN o ON o.sensor_id = f.sensor_id AND o.rn = f.rn + 1)
+SELECT o.reading_id, o.window_start, o.sensor_id, o."time", o.temperature, o.z_score, o.severity
+FROM f JOIN o USING (sensor_id, rn) WHERE f.sent
+"""
