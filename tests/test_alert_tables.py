@@ -36,3 +36,7 @@ def test_counts(spark, sf01, con):
 def test_dashboard(spark, sf01, con):
     assert_same(J.dashboard_figures(spark, sf01), con, J.DASHBOARD_FIGURES_SQL,
                 ["shown", "has_critical", "last_alert_time", "critical_total"])
+
+
+def test_notification_texts_statement(spark, sf01, con):
+    assert_same(J.notification_texts(spark, sf01), con, J.NOTIFICATION_TEXTS_SQL, ["id", "message"])

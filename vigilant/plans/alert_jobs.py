@@ -86,3 +86,12 @@ SELECT (SELECT count(*) FROM page) AS shown,
        (SELECT max("time") FROM page) AS last_alert_time,
        (SELECT count(*) FROM sensor_alerts WHERE severity = 'CRITICAL') AS critical_total
 """
+
+NOTIFICATION_TEXTS_SQL = """
+SELECT id,
+       chr(10) || '🚨 ALERT [' || severity || ']' || chr(10) || chr(10)
+       || 'Sensor: ' || sensor_id || chr(10)
+       || 'Temperature: ' || CAST(temperature AS VARCHAR) || chr(10)
+       || 'Z-score: ' || CAST(round(z_score, 2) AS VARCHAR) || chr(10) AS message
+FROM sensor_alerts
+"""
