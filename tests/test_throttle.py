@@ -172,3 +172,17 @@ def test_readings_to_sent_alerts_statement(spark, sf01):
     df = throttle_jobs.readings_to_sent_alerts(spark, sf01)
     assert_same(df, duck(sf01), throttle_jobs.READINGS_TO_SENT_ALERTS_SQL,
                 ["reading_id", "window_start", "sensor_id", "severity"])
+
+
+def test_alert_escalations_match_python(spark, sf01):
+    sent = sorted(throttle_jobs.throttle_alerts(spark, sf01).collect(),
+                  key=lambda a: (a.sensor_id, a.time, a.msg_id))
+    want = {}
+    for prev, cur in zip(sent, sent[1:]):
+        if prev.sensor_id == cur.sensor_id:
+            gap = (cur.time - prev.time).total_seconds()
+            if gap <= 60:
+                want[cur.msg_id] = gap
+                assert RANK[cur.severity] > RANK[prev.severity]
+    got = {r.msg_id: r.seconds_since_previous for r in throttle_jobs.alert_escalations(spark, sf01).collect()}
+    assert got == want and len(got) > 0

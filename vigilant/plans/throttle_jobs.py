@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilant.operators.ordered import with_prior_max
-from vigilant.operators.throttle import sequential_throttle, throttle
+from vigilant.operators.throttle import escalations, sequential_throttle, throttle
 from vigilant.plans import message_jobs, scoring_jobs
 from vigilant.plans.scoring_jobs import ALERT_CANDIDATES_SQL
 from vigilant.sources.tables import read_alert_messages
@@ -59,6 +59,16 @@ def cooldown_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sent.groupBy("cooldown_s", "severity").agg(F.count(F.lit(1)).alias("sent_count"))
 
 
+def alert_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent alerts that bypassed the cooldown because their severity rose.
+
+    Taken from the event-time throttle of the alert records; each row says
+    how many seconds after the sensor's previous sent alert it went out.
+    """
+    sent = throttle_alerts(spark, tables_dir)
+    return escalations(sent, COOLDOWN_S).select(*ALERT_OUT, "seconds_since_previous")
+
+
 def _throttle_candidates(candidates: DataFrame) -> DataFrame:
     return throttle(candidates, "sensor_id", "time", ["reading_id", "window_start"],
                     [COOLDOWN_S]).select(*CANDIDATE_OUT)
