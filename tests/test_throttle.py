@@ -186,3 +186,16 @@ def test_alert_escalations_match_python(spark, sf01):
                 assert RANK[cur.severity] > RANK[prev.severity]
     got = {r.msg_id: r.seconds_since_previous for r in throttle_jobs.alert_escalations(spark, sf01).collect()}
     assert got == want and len(got) > 0
+
+
+def test_cooldown_sweep_every_cooldown(spark, sf01):
+    from collections import Counter
+    alerts = sorted(message_jobs.valid_alert_messages(spark, sf01).collect(),
+                    key=lambda a: (a.sensor_id, a.time, a.msg_id))
+    rows = [(a.sensor_id, int(a.time.timestamp() * US), RANK[a.severity]) for a in alerts]
+    got = {(r.cooldown_s, r.severity): r.sent_count
+           for r in throttle_jobs.cooldown_sweep(spark, sf01).collect()}
+    for c in throttle_jobs.SWEEP_COOLDOWNS:
+        flags = reference_fold(rows, c * US)
+        want = Counter(a.severity for a, f in zip(alerts, flags) if f)
+        assert {s: n for (cd, s), n in got.items() if cd == c} == dict(want), c
