@@ -199,3 +199,16 @@ def test_cooldown_sweep_every_cooldown(spark, sf01):
         flags = reference_fold(rows, c * US)
         want = Counter(a.severity for a, f in zip(alerts, flags) if f)
         assert {s: n for (cd, s), n in got.items() if cd == c} == dict(want), c
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_messages_to_sent_alerts_match_fold(spark, folder):
+    import os
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    cands = message_jobs.messages_to_alert_candidates(spark, tables).collect()
+    ordered = sorted(cands, key=lambda a: (a.sensor_id, a.time, a.reading_id, a.window_start))
+    want = _expected([(a.sensor_id, int(a.time.timestamp() * US), RANK[a.severity],
+                       (a.reading_id, a.window_start)) for a in ordered], 60)
+    got = sorted((r.reading_id, r.window_start)
+                 for r in throttle_jobs.messages_to_sent_alerts(spark, tables).collect())
+    assert got == want
