@@ -89,13 +89,13 @@ def unsettled(tables: KeptTables, shared: DataFrame, labels: DataFrame) -> DataF
 def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm) -> DataFrame:
     """``node`` and ``component`` for every node with a confirmed link.
 
-    Unsettled buckets get eight times the leaders with each look, until
-    every item leads.  For comparisons that cost little.
+    Unsettled buckets get 64 leaders, and 64 times as many with each further
+    look, until every item leads.  For comparisons that cost little.
     """
     shared = shared_buckets(tables, members)
     links = tables.keep(confirm(leader_pairs(shared)))
     labels = components(tables, links)
-    leaders = SMALL_BUCKET
+    leaders = 64
     while True:
         left = unsettled(tables, shared, labels)
         most = left.agg(F.max("size")).first()[0]
@@ -110,7 +110,7 @@ def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm) -> Da
             labels = components(tables, links)
         if leaders >= most:
             return labels
-        leaders *= 8
+        leaders *= 64
 
 
 def _met(members: DataFrame, leads: Column, differ: Column) -> DataFrame:

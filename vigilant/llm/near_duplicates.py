@@ -154,7 +154,7 @@ def group_documents(documents: DataFrame, similarity_percent: int = 75) -> DataF
     sizes = classes.select("node", "size")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        wanted = texts.join(nodes.toDF("doc_id"), "doc_id", "left_semi")
+        wanted = texts.join(tables.joinable(nodes.toDF("doc_id")), "doc_id", "left_semi")
         return tables.keep(wanted.mapInArrow(_sets, "node long, shingles array<long>"))
 
     def confirm(pairs: DataFrame, sets: DataFrame | None = None) -> DataFrame:
@@ -190,5 +190,6 @@ def group_documents(documents: DataFrame, similarity_percent: int = 75) -> DataF
 def keep_one_of_each(documents: DataFrame, similarity_percent: int = 75) -> DataFrame:
     """The rows of ``documents`` without near copies of a smaller doc_id."""
     copies = group_documents(documents, similarity_percent).filter("not kept")
-    copies = copies.select(F.col("doc_id").alias("_copy")).distinct()
+    copies = KeptTables(documents.sparkSession).joinable(
+        copies.select(F.col("doc_id").alias("_copy")).distinct())
     return documents.join(copies, documents["doc_id"] == F.col("_copy"), "left_anti")

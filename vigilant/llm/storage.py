@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,27 +27,40 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+#: A kept table of up to this many bytes on disk may be sent to every executor.
+SMALL_BYTES = 8 << 20
+
+
 class KeptTables:
     """Tables kept during one run of an operator."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = f"{shared_folder(spark).rstrip('/')}/kept-{uuid.uuid4().hex}"
-        self._paths: dict[int, str] = {}
+        self._kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{len(self._paths)}"
+        path = f"{self.folder}/{len(self._kept)}"
         df.write.parquet(path)
-        kept = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(kept)] = path
-        self._alive = getattr(self, "_alive", [])
-        self._alive.append(kept)
-        return kept
+        self._kept.append(self.spark.read.schema(df.schema).parquet(path))
+        return self._kept[-1]
+
+    def _path(self, table: DataFrame):
+        """The table's folder, with its file system."""
+        number = next(i for i, kept in enumerate(self._kept) if kept is table)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def joinable(self, df: DataFrame) -> DataFrame:
+        """``df`` kept, and marked for a broadcast join if it proves to be small;
+        a larger one is joined by a shuffle."""
+        table = self.keep(df)
+        path, files = self._path(table)
+        small = files.getContentSummary(path).getLength() <= SMALL_BYTES
+        return F.broadcast(table) if small else table
 
     def release(self, *tables: DataFrame) -> None:
         """Delete tables of this run that no later step reads."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for table in tables:
-            path = jvm.org.apache.hadoop.fs.Path(self._paths[id(table)])
-            path.getFileSystem(conf).delete(path, True)
+            path, files = self._path(table)
+            files.delete(path, True)
