@@ -18,7 +18,6 @@ import tiktoken
 
 # Characters with Unicode's White_Space property.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 _KEPT = 1 << 20
 _LONG = 64
 
@@ -27,11 +26,13 @@ _PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 class WordCache(dict):
-    """A value for each word, from a function; frequent words are remembered."""
+    """A value for each word, from a function; frequent words are remembered.
+    A word takes the ``spaces`` before it along."""
 
-    def __init__(self, evaluate: Callable[[str], Any]):
+    def __init__(self, evaluate: Callable[[str], Any], spaces: str = WHITE_SPACE):
         super().__init__()
         self.evaluate = evaluate
+        self.words = re.compile(f"[{spaces}]*[^{spaces}]+|[{spaces}]+")
 
     def __missing__(self, word: str):
         value = self.evaluate(word)
@@ -43,7 +44,7 @@ class WordCache(dict):
 
     def of(self, text: str) -> Iterator:
         """The values of the text's words, in order."""
-        return map(self.__getitem__, _WORDS.findall(text))
+        return map(self.__getitem__, self.words.findall(text))
 
 
 def tokenizer_json(path: str | None = None) -> str:
