@@ -104,34 +104,36 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rare_partners(tables: KeptTables, left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every pair across components that can still be similar enough.
 
-    A similar set holds ``percent`` of a document's shingles, so it holds at
-    least one of any few more than the rest.  Taking the rarest for those finds
-    few others, and none at all for a document with much text of its own.
-    Documents of a bucket's largest component need not search: the others find them.
+    Each document is searched for by its rarest shingles.  If the first one
+    that a partner holds has ``rank`` rarer ones before it, the two share at
+    most the rest, and never more than what either shares with anyone.  Pairs
+    for which that is too little don't arise, so documents with much text of
+    their own meet nobody.  Documents of a bucket's largest component need not
+    search: the others find them.
     """
     nodes = left.groupBy("node").agg(F.first("component").alias("component"),
                                      F.max(F.col("component") != F.col("top")).alias("searches"))
     held = tables.keep(sets.join(nodes, "node").select(
-        "node", "component", "searches", F.explode("shingles").alias("shingle")))
+        "node", "component", "searches", F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle")))
     common = tables.keep(held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1"))
-    ranked = (held.filter("searches").join(common, "shingle", "left")
-              .groupBy("node", "component").agg(F.sort_array(F.collect_list(F.struct(
-                  F.coalesce("holders", F.lit(1)).alias("holders"), "shingle"))).alias("ranked")))
-    size = F.size("ranked")
-    enough = size - F.ceil(size * percent / 100).cast("int") + 1
-    rare = tables.keep(ranked.select("node", "component", F.explode(F.slice("ranked", 1, enough)).alias("r"))
-                       .filter("r.holders > 1").select(F.col("node").alias("l_node"), F.col("component").alias(
-                           "l_component"), F.col("r.shingle").alias("shingle")))
-    met = (rare.join(held, "shingle").filter("l_component != component")
-           .select("l_node", "node").distinct())
-    # What a document shares with anyone bounds what it shares with one other.
-    bound = tables.keep(sets.join(held.join(common, "shingle").groupBy("node").agg(
-        F.count("*").alias("most")), "node").select("node", "most", F.size("shingles").alias("size")))
-    both = F.least("most", "l_most")
-    return (met.join(bound, "node").join(bound.toDF("l_node", "l_most", "l_size"), "l_node")
-            .filter(100 * both >= percent * (F.col("size") + F.col("l_size") - both))
-            .select(F.least("l_node", "node").alias("a"), F.greatest("l_node", "node").alias("b"))
-            .distinct())
+    shared = tables.keep(held.join(common, "shingle"))
+    most = shared.groupBy("node").agg(F.count("*").alias("most"))
+    possible = tables.keep(shared.join(tables.joinable(most), "node").filter(
+        100 * F.col("most") >= percent * F.col("size")))
+    ranked = possible.filter("searches").groupBy("node", "component", "size", "most").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
+    rare = (ranked.select("node", "component", "size", "most", F.posexplode("ranked").alias("place", "r"))
+            .select("node", "component", "size", "most", F.col("r.shingle").alias("shingle"),
+                    (F.col("size") - F.col("most") + F.col("place")).alias("rank"))
+            .filter(100 * (F.col("size") - F.col("rank")) >= percent * F.col("size")))
+    one, two = tables.keep(rare).alias("one"), possible.alias("two")
+    both = F.least(F.col("one.size") - F.col("one.rank"), "one.most", "two.most")
+    met = one.join(two, (F.col("one.shingle") == F.col("two.shingle"))
+                   & (F.col("one.component") != F.col("two.component"))
+                   & (100 * both >= percent * (F.col("one.size") + F.col("two.size") - both)))
+    return met.select(F.least("one.node", "two.node").alias("a"),
+                      F.greatest("one.node", "two.node").alias("b")).distinct()
 
 
 def group_documents(documents: DataFrame, similarity_percent: int = 75) -> DataFrame:
