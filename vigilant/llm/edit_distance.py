@@ -1,4 +1,5 @@
-"""Approximate search of a pattern in a text with Myers' bit vectors."""
+"""Edit distances with Myers' bit vectors: of two texts, or of a pattern and the
+best part of a text."""
 
 from __future__ import annotations
 
@@ -11,6 +12,58 @@ def letter_masks(pattern: str) -> dict[str, int]:
     return masks
 
 
+def _shared_start(one: str, two: str) -> int:
+    """Length of the longest common beginning."""
+    low, high = 0, min(len(one), len(two))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == two[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def distance(one: str, two: str) -> int:
+    """Fewest characters to insert, delete or replace between two texts."""
+    start = _shared_start(one, two)
+    one, two = one[start:], two[start:]
+    end = _shared_start(one[::-1], two[::-1])
+    one, two = one[:len(one) - end], two[:len(two) - end]
+    if not one or not two:
+        return len(one) + len(two)
+    masks, full, top = letter_masks(one), (1 << len(one)) - 1, 1 << (len(one) - 1)
+    up, down, score = full, 0, len(one)
+    for letter in two:
+        same = masks.get(letter, 0)
+        diagonal = ((same & up) + up ^ up) | same | down
+        right = down | ~(diagonal | up) & full
+        left = up & diagonal
+        score += bool(right & top) - bool(left & top)
+        right, left = (right << 1 | 1) & full, left << 1 & full
+        vertical = same | down
+        up = left | ~(vertical | right) & full
+        down = right & vertical
+    return score
+
+
+def within(one: str, two: str, limit: int) -> bool:
+    """Whether the distance of two texts is at most ``limit``.
+
+    Cut into 2 * limit + 1 pieces, a text keeps more than half of them whole and
+    near their place under so few edits; most texts that differ fail this first.
+    """
+    if abs(len(one) - len(two)) > limit:
+        return False
+    parts = 2 * limit + 1
+    if len(one) >= 2 * parts:
+        edges = [len(one) * k // parts for k in range(parts + 1)]
+        whole = sum(two.find(one[a:b], max(0, a - limit), b + limit) >= 0 for a, b in zip(edges, edges[1:]))
+        if whole <= limit:
+            return False
+    return distance(one, two) <= limit
+
+
 def best_end(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
     """Smallest edit distance between the pattern and any part of ``text``,
     with the first place after such a part."""

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigilant.llm.edit_distance import within
 from vigilant.llm.linking import link_buckets
 from vigilant.llm.storage import KeptTables
 from vigilant.llm.words import WordNumbers, signed
@@ -77,6 +78,14 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "place", "high", "low", "print"])
 
 
+def _near_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = [within(one, two, int(EDIT_SHARE * max(len(one), len(two))))
+                for one, two in zip(batch["one"].to_pylist(), batch["two"].to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(
+            pa.array(near, pa.bool_()))
+
+
 def _block_keys(name: str):
     """A bucket for every choice of blocks that a similar line may agree in."""
     edges = np.linspace(0, 64, BLOCKS + 1).astype(int)
@@ -102,14 +111,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         F.count("*").alias("times"), F.min(F.struct("doc_id", "place")).alias("first"),
         F.first("print").alias("print")))
     # Different lines share a node once in 2**64 pairs; their texts decide then.
-    nodes = distinct.select(F.col("high").alias("node"), "print", "first")
+    firsts_of = distinct.select(F.col("high").alias("node"), "first")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        close = tables.keep(
-            pairs.join(nodes.toDF("a", "a_print", "a_first"), "a")
-            .join(nodes.toDF("b", "b_print", "b_first"), "b")
-            .filter(F.bit_count(F.col("a_print").bitwiseXOR(F.col("b_print"))) <= MAX_BITS)
-            .select("a", "b", "a_first", "b_first"))
+        pairs = tables.joinable(pairs)
+        close = tables.keep(pairs.join(firsts_of.toDF("a", "a_first"), "a")
+                            .join(firsts_of.toDF("b", "b_first"), "b"))
         wanted = close.select(F.explode(F.array("a_first", "b_first")).alias("first")).distinct()
         lines_of = tables.joinable(
             wanted.groupBy("first.doc_id").agg(F.collect_list("first.place").alias("places")))
@@ -120,13 +127,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                 p.alias("place"), F.get("lines", p).alias("line")))).alias("found"))
             .select(F.struct("doc_id", "found.place").alias("first"), "found.line"))
         both = (close.join(found.toDF("a_first", "one"), "a_first")
-                .join(found.toDF("b_first", "two"), "b_first"))
-        allowed = F.floor(F.greatest(F.length("one"), F.length("two")) * EDIT_SHARE).cast("int")
-        distance = F.call_function("levenshtein", F.col("one"), F.col("two"), allowed)
-        return both.filter(distance >= 0).select("a", "b").distinct()
+                .join(found.toDF("b_first", "two"), "b_first").select("a", "b", "one", "two"))
+        return both.mapInArrow(_near_equal, "a long, b long").distinct()
 
-    members = distinct.select(F.col("high").alias("node"), F.explode(_block_keys("print")).alias("bucket"))
-    labels = link_buckets(tables, members, confirm)
+    members = distinct.select(F.col("high").alias("node"), "print",
+                              F.explode(_block_keys("print")).alias("bucket"))
+    bits = F.bit_count(F.col("l_print").bitwiseXOR(F.col("print")))
+    labels = link_buckets(tables, members, confirm, bits <= MAX_BITS)
     labelled = distinct.join(labels.withColumnRenamed("node", "high"), "high", "left")
     alone = labelled.filter("component is null and times > 1").select("high", "low", "first")
     linked = tables.keep(labelled.filter("component is not null").select("high", "low", "first", "component"))

@@ -63,10 +63,10 @@ def shared_buckets(tables: KeptTables, members: DataFrame) -> DataFrame:
     return shared
 
 
-def leader_pairs(shared: DataFrame) -> DataFrame:
+def leader_pairs(shared: DataFrame, alike: Column | None = None) -> DataFrame:
     """Distinct pairs of each item with its bucket's first; all pairs of a small bucket."""
     return _met(shared, (F.col("size") <= SMALL_BUCKET) | (F.col("node") == F.col("first")),
-                F.col("l_node") != F.col("node"))
+                F.col("l_node") != F.col("node"), alike)
 
 
 def unsettled(tables: KeptTables, shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def unsettled(tables: KeptTables, shared: DataFrame, labels: DataFrame) -> DataF
     marked = tables.keep(
         shared.filter(F.col("size") > SMALL_BUCKET).join(labels, "node", "left")
         .withColumn("component", F.coalesce("component", "node")).join(weights, "component", "left")
-        .select("bucket", "node", "size", "component", F.coalesce("weight", F.lit(1)).alias("weight")))
+        .drop("first").withColumn("weight", F.coalesce("weight", F.lit(1))))
     parted = tables.keep(marked.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max(F.struct("weight", "component")).alias("top"))
@@ -86,14 +86,17 @@ def unsettled(tables: KeptTables, shared: DataFrame, labels: DataFrame) -> DataF
     return left
 
 
-def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm) -> DataFrame:
+def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm,
+                 alike: Column | None = None) -> DataFrame:
     """``node`` and ``component`` for every node with a confirmed link.
 
     Unsettled buckets get 64 leaders, and 64 times as many with each further
-    look, until every item leads.  For comparisons that cost little.
+    look, until every item leads.  ``alike`` is a cheap test of two members on
+    their further columns, those of the one prefixed with l_; only pairs that
+    pass it leave the bucket.
     """
     shared = shared_buckets(tables, members)
-    links = tables.keep(confirm(leader_pairs(shared)))
+    links = tables.keep(confirm(leader_pairs(shared, alike)))
     labels = components(tables, links)
     leaders = 64
     while True:
@@ -103,7 +106,7 @@ def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm) -> Da
             return labels
         chance = F.pmod(F.xxhash64("bucket", "node"), F.lit(1 << 30)) / float(1 << 30)
         pairs = _met(left, chance * F.col("size") < leaders,
-                     F.col("l_component") != F.col("component"))
+                     F.col("l_component") != F.col("component"), alike)
         found = tables.keep(confirm(pairs))
         if not found.isEmpty():
             links = tables.keep(links.union(found))
@@ -113,9 +116,10 @@ def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm) -> Da
         leaders *= 64
 
 
-def _met(members: DataFrame, leads: Column, differ: Column) -> DataFrame:
+def _met(members: DataFrame, leads: Column, differ: Column, alike: Column | None) -> DataFrame:
     leader = members.filter(leads)
     leader = leader.toDF(*[f"l_{name}" for name in leader.columns])
-    met = leader.join(members, F.col("l_bucket") == F.col("bucket")).filter(differ)
+    met = leader.join(members, F.col("l_bucket") == F.col("bucket")).filter(
+        differ if alike is None else differ & alike)
     return met.select(F.least("l_node", "node").alias("a"),
                       F.greatest("l_node", "node").alias("b")).distinct()
