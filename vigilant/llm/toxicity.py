@@ -22,7 +22,8 @@ from vigilant.llm.words import WordNumbers
 #: Labelled documents that the machine learns from at most.
 TRAINING_LIMIT = 40_000
 BUCKETS = 1 << 20
-CHOSEN = 2_000
+#: Terms learnt at most, and how clearly they must go with the label.
+CHOSEN, CLEAR = 2_000, 4.0
 _STEMS = (5, 7)
 _LETTERS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -44,12 +45,13 @@ def _termed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling(examples: DataFrame, size: int) -> list[int]:
     """The ``size`` terms whose share of toxic documents differs most from the
-    average, in standard errors.  A term must occur in three documents."""
+    average, by ``CLEAR`` standard errors at least and in three documents or more."""
     toxic, count = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count("*")).first()
     counted = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n")).filter("n >= 3")
     off = (F.col("toxic") - F.col("n") * toxic) / F.sqrt(F.col("n") * (toxic * (1 - toxic) + 1 / (count + 1)))
-    return [row["term"] for row in counted.orderBy(F.desc(F.abs(off)), "term").limit(size).collect()]
+    clear = counted.withColumn("off", F.abs(off)).filter(F.col("off") >= CLEAR)
+    return [row["term"] for row in clear.orderBy(F.desc("off"), "term").limit(size).collect()]
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_LIMIT) -> DataFrame:

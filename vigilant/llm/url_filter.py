@@ -101,16 +101,19 @@ def _log_ratios(taught: DataFrame, smoothing: float) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> DataFrame:
-    """The score that parts known URLs best, from counts per hundredth."""
+    """The score that parts known URLs best, from counts per hundredth: the
+    middle of the gap below the best bin.  0 if all are of one kind."""
     bins = scored.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
         F.count_if(F.col("verdict") == "allow").alias("allow"),
         F.count_if(F.col("verdict") == "block").alias("block"))
     below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    share = lambda name: (F.coalesce(F.sum(name).over(below), F.lit(0))
-                          / F.sum(name).over(everything))
-    parted = bins.select("bin", (share("block") - share("allow")).alias("gain"))
-    return parted.agg(F.coalesce(F.max_by("bin", "gain") / 100, F.lit(0.0)).alias("threshold"))
+    share = lambda name: F.try_divide(F.coalesce(F.sum(name).over(below), F.lit(0)),
+                                      F.sum(name).over(everything))
+    gap = F.col("bin") - F.lag("bin").over(Window.orderBy("bin")) - 1
+    middle = (F.col("bin") - F.coalesce(gap, F.lit(0)) / 2) / 100
+    parted = bins.select(middle.alias("middle"), (share("block") - share("allow")).alias("gain"))
+    return parted.agg(F.coalesce(F.max_by("middle", "gain"), F.lit(0.0)).alias("threshold"))
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, smoothing: float = 4.0) -> DataFrame:
