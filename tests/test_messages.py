@@ -155,3 +155,20 @@ def test_parse_forwarded_and_rank(spark):
     ranks = alert_queries.with_severity_rank(
         spark.createDataFrame([("LOW",), ("CRITICAL",), ("critical",)], "severity string")).collect()
     assert [r.severity_rank for r in ranks] == [1, 4, None]
+
+
+def test_each_message_is_judged_once(spark, sf001):
+    from vigilant.plans import message_jobs
+    for job in (message_jobs.valid_alert_messages, message_jobs.messages_to_alert_candidates):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
+def test_long_integers_and_foreign_digits():
+    # Made-up payloads at the edges of the number and time formats.
+    from vigilant.functions import jsonjudge
+    body = '{"sensor_id":"s","temperature":1.5,"humidity":2,"timestamp":3,"x":' + "9" * 5000 + "}"
+    assert jsonjudge.judge_reading(body.encode())[0] is None
+    alert = '{"sensor_id":"s","temperature":1.5,"z_score":2.0,"severity":"LOW","time":"2025-06-01T00:00:3%s.000Z"}'
+    assert jsonjudge.judge_alert((alert % "0").encode())[0] is None
+    assert jsonjudge.judge_alert((alert % "\u0663").encode())[0] is not None

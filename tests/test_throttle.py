@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vigilant.operators.throttle import US, chain_exit, next_sent, reference_fold, throttle
 from vigilant.plans import message_jobs, scoring_jobs, throttle_jobs
@@ -212,3 +213,19 @@ def test_messages_to_sent_alerts_match_fold(spark, folder):
     got = sorted((r.reading_id, r.window_start)
                  for r in throttle_jobs.messages_to_sent_alerts(spark, tables).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("parallel", [False, True])
+@pytest.mark.parametrize("chunk_seconds", [None, 200, 3600])
+def test_memory_inside_a_wide_chunk(spark, chunk_seconds, parallel):
+    # The carried-in send lies in the same chunk as the alerts after it.
+    start = 100 * 3600 * US + 1000 * US
+    rows = [(i, "s1", start + 10 * i * US, "LOW" if i % 13 else "HIGH") for i in range(60)]
+    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, us long, severity string") \
+        .select("msg_id", "sensor_id", F.timestamp_micros("us").alias("time"), "severity")
+    memory = ("s1", start - 10 * US, RANK["HIGH"])
+    state = spark.createDataFrame([memory], "key string, last_clock long, last_rank int")
+    got = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=chunk_seconds,
+                                            initial_state=state, parallel_stitch=parallel).collect())
+    flags = reference_fold([(memory[0], memory[1], memory[2]), *((k, us, RANK[s]) for _, k, us, s in rows)], 60 * US)
+    assert got == [i for i, sent in enumerate(flags[1:]) if sent]

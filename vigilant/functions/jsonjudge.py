@@ -25,7 +25,7 @@ ALERT_FIELDS = ("sensor_id", "temperature", "z_score", "severity", "time")
 ALERT_SEVERITIES = frozenset({"LOW", "MEDIUM", "HIGH", "CRITICAL"})
 
 # ISO-8601 UTC instant as the scoring job writes it, e.g. 2025-06-01T00:00:30.000Z.
-_ISO_UTC = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?Z")
+_ISO_UTC = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?Z", re.ASCII)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -47,14 +47,21 @@ def _unique_pairs(pairs):
     return seen
 
 
+def _whole_number(digits: str) -> int:
+    """Python refuses to read integers of over 4,300 digits.  Any that long lies
+    beyond a double, as its first 4,000 digits do."""
+    return int(digits[:4000])
+
+
 def _decode(payload, strict: bool):
     """UTF-8 bytes to one JSON value, or raise."""
     if payload is None:
         raise _Rejected("null payload")
     text = bytes(payload).decode("utf-8")
     if strict:
-        return json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_unique_pairs)
-    return json.loads(text)
+        return json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_unique_pairs,
+                          parse_int=_whole_number)
+    return json.loads(text, parse_int=_whole_number)
 
 
 def _text(value: str) -> str:

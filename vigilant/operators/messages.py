@@ -63,6 +63,11 @@ def _judge_alert(values: pd.Series) -> pd.DataFrame:
     return _verdict_frame(rows, ALERT_VERDICT.fieldNames())
 
 
+# A filter on the verdict would otherwise be pushed below it and judge every message twice.
+_judge_lenient, _judge_strict, _judge_alert = (
+    judge.asNondeterministic() for judge in (_judge_lenient, _judge_strict, _judge_alert))
+
+
 def validate_readings(raw: DataFrame, strict: bool = False, value_col: str = "value") -> DataFrame:
     """Judge each raw message; add reject_reason and the four parsed fields.
 
