@@ -23,7 +23,7 @@ from vigilant.llm.token_ids import id_bytes, tokenizer_json
 
 STEP = 16
 END_TOKEN = 1
-_PIECES_PER_GROUP = 20_000
+_PIECES_PER_GROUP = 5_000
 
 
 def _pieces(definition: str, length: int, with_ids: bool):
@@ -84,7 +84,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, length: int = 2048)
     ahead = sizes.select("steps", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
     in_group = Window.partitionBy("steps", "group").orderBy("doc_id", "start", "ids_crc32")
     ranked = (grouped.withColumn("rank", F.row_number().over(in_group) - 1)
-              .join(F.broadcast(tables.keep(ahead)), ["steps", "group"])
+              .join(tables.joinable(ahead), ["steps", "group"])
               .withColumn("rank", F.col("rank") + F.col("ahead"))
               .join(F.broadcast(places), "steps"))
     slot = F.get(F.filter("slots", lambda s: F.col("rank") < s["stop"]), F.lit(0))
