@@ -8,13 +8,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vigilant.operators.throttle import US, chain_exit, next_sent, reference_fold, throttle
+from vigilant.operators.throttle import US, chain_exit, last_sent_state, next_sent, throttle
 from vigilant.plans import message_jobs, scoring_jobs, throttle_jobs
 
 RANK = {"LOW": 1, "MEDIUM": 2, "HIGH": 3, "CRITICAL": 4}
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
+def reference_fold(rows, cooldown_us):
+    """Whether each of the (key, clock, rank) rows is sent, one row after another."""
+    memory, out = {}, []
+    for key, clock, rank in rows:
+        last = memory.get(key)
+        out.append(last is None or clock > last[0] + cooldown_us or rank > last[1])
+        if out[-1]:
+            memory[key] = (clock, rank)
+    return out
+
+
 def _expected(rows, cooldown):
     """rows: (key, clock_us, rank, ident) already sorted by key, clock, tie-breakers."""
     flags = reference_fold([(k, c, r) for k, c, r, _ in rows], cooldown * US)
@@ -28,7 +39,7 @@ def test_edge_table(spark):
     df = spark.createDataFrame(
         [(i, "s1", T0 + timedelta(seconds=s), sev) for i, (s, sev, _) in enumerate(cases)],
         "msg_id long, sensor_id string, time timestamp, severity string")
-    got = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=40).collect())
+    got = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk=40).collect())
     assert got == [i for i, (_, _, sent) in enumerate(cases) if sent]
 
 
@@ -50,7 +61,7 @@ def test_random_streams_match_fold(spark, chunk_seconds):
         rows.append((i, key, T0 + timedelta(microseconds=clock), ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]))
     df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
     for cooldown in (0, 5, 60):
-        got = sorted(r.msg_id for r in throttle(df, cooldowns=[cooldown], chunk_seconds=chunk_seconds).collect())
+        got = sorted(r.msg_id for r in throttle(df, cooldowns=[cooldown], chunk=chunk_seconds).collect())
         ordered = sorted(rows, key=lambda x: (x[1], x[2], x[0]))
         want = _expected([(k, int((tm - T0).total_seconds() * US), RANK[s], i) for i, k, tm, s in ordered], cooldown)
         assert got == want
@@ -84,45 +95,31 @@ def test_readings_to_sent_alerts(spark, sf01):
 
 @pytest.mark.parametrize("chunk_seconds", [None, 50])
 def test_resume_from_state(spark, chunk_seconds):
-    from vigilant.operators.throttle import last_sent_state
     rng = np.random.default_rng(7)
     rows = [(i, f"s{rng.integers(0, 4)}", T0 + timedelta(seconds=int(rng.integers(0, 1000))),
              ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(800)]
     df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
     cut = T0 + timedelta(seconds=500)
-    whole = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=chunk_seconds).collect())
-    first = throttle(df.filter(df.time <= cut), cooldowns=[60], chunk_seconds=chunk_seconds)
+    whole = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk=chunk_seconds).collect())
+    first = throttle(df.filter(df.time <= cut), cooldowns=[60], chunk=chunk_seconds)
     state = last_sent_state(first)
-    second = throttle(df.filter(df.time > cut), cooldowns=[60], chunk_seconds=chunk_seconds,
+    second = throttle(df.filter(df.time > cut), cooldowns=[60], chunk=chunk_seconds,
                       initial_state=state)
     assert sorted(r.msg_id for r in first.collect()) + sorted(r.msg_id for r in second.collect()) \
         == sorted(whole, key=lambda m: (next(x for x in rows if x[0] == m)[2] > cut, m))
 
 
-def test_auto_chunk_width(spark):
-    from vigilant.operators.throttle import auto_chunk_seconds
-    rows = [("hot", i * US) for i in range(1000)] + [("cold", 5 * US)]
-    staged = spark.createDataFrame(rows, "_key string, _clock long")
-    assert auto_chunk_seconds(staged, [60], target_rows=5000) is None
-    width = auto_chunk_seconds(staged, [60], target_rows=100)
-    assert width >= (60 * 999) ** 0.5 and width >= 240
-
-
-def test_sequential_fold_with_backward_clock(spark):
-    from vigilant.operators.throttle import sequential_throttle
-    from vigilant.plans.throttle_jobs import clock_runs_backwards
+@pytest.mark.parametrize("spread", [1, 1 << 40])
+def test_arrival_order_with_backward_clock(spark, spread):
+    # Ids of several topic partitions lie far apart; one sensor's clock jumps at random.
     rng = np.random.default_rng(11)
-    rows = [(i, f"s{rng.integers(0, 3)}", T0 + timedelta(seconds=int(rng.integers(0, 600))),
+    rows = [(i % 3 * spread + i, f"s{rng.integers(0, 3)}", T0 + timedelta(seconds=int(rng.integers(0, 600))),
              ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(500)]
     df = spark.createDataFrame(rows, "msg_id long, sensor_id string, published_at timestamp, severity string")
-    assert clock_runs_backwards(df, "msg_id", "published_at")
-    got = sorted(r.msg_id for r in sequential_throttle(df, "sensor_id", "published_at", ["msg_id"], 60).collect())
+    got = sorted(r.msg_id for r in throttle(df, "sensor_id", "published_at", arrival_order=True, chunk=40).collect())
     ordered = sorted(rows, key=lambda x: (x[1], x[0]))
     want = _expected([(k, int((tm - T0).total_seconds() * US), RANK[s], i) for i, k, tm, s in ordered], 60)
     assert got == want
-    monotone = spark.createDataFrame([(i, T0 + timedelta(seconds=i)) for i in range(50)],
-                                     "msg_id long, published_at timestamp")
-    assert not clock_runs_backwards(monotone, "msg_id", "published_at")
 
 
 def test_arrival_clock_table(spark, sf01):
@@ -134,40 +131,6 @@ def test_arrival_clock_table(spark, sf01):
     assert got == want
 
 
-@pytest.mark.parametrize("chunk_seconds", [61, 150])
-def test_parallel_stitch_matches_fold(spark, chunk_seconds):
-    rng = np.random.default_rng(100 + chunk_seconds)
-    rows = []
-    for i in range(1500):
-        key = "hot" if rng.random() < 0.6 else f"s{rng.integers(0, 5)}"
-        clock = int(rng.integers(0, 2000)) * US
-        rows.append((i, key, T0 + timedelta(microseconds=clock),
-                     ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]))
-    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
-    ordered = sorted(rows, key=lambda x: (x[1], x[2], x[0]))
-    for cooldown in (0, 5, 60):
-        got = sorted(r.msg_id for r in throttle(df, cooldowns=[cooldown], chunk_seconds=chunk_seconds,
-                                                   parallel_stitch=True).collect())
-        want = _expected([(k, int((tm - T0).total_seconds() * US), RANK[s], i)
-                          for i, k, tm, s in ordered], cooldown)
-        assert got == want, cooldown
-
-
-def test_parallel_stitch_resumes_from_state(spark):
-    from vigilant.operators.throttle import last_sent_state
-    rng = np.random.default_rng(5)
-    rows = [(i, f"s{rng.integers(0, 3)}", T0 + timedelta(seconds=int(rng.integers(0, 1000))),
-             ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(700)]
-    df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
-    cut = T0 + timedelta(seconds=505)
-    whole = set(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=None).collect())
-    first = throttle(df.filter(df.time <= cut), cooldowns=[60], chunk_seconds=50, parallel_stitch=True)
-    second = throttle(df.filter(df.time > cut), cooldowns=[60], chunk_seconds=50,
-                      initial_state=last_sent_state(first), parallel_stitch=True)
-    got = set(r.msg_id for r in first.collect()) | set(r.msg_id for r in second.collect())
-    assert got == whole
-
-
 def test_readings_to_sent_alerts_statement(spark, sf01):
     from tests.oracle import assert_same, duck
     df = throttle_jobs.readings_to_sent_alerts(spark, sf01)
@@ -215,9 +178,8 @@ def test_messages_to_sent_alerts_match_fold(spark, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("parallel", [False, True])
 @pytest.mark.parametrize("chunk_seconds", [None, 200, 3600])
-def test_memory_inside_a_wide_chunk(spark, chunk_seconds, parallel):
+def test_memory_inside_a_wide_chunk(spark, chunk_seconds):
     # The carried-in send lies in the same chunk as the alerts after it.
     start = 100 * 3600 * US + 1000 * US
     rows = [(i, "s1", start + 10 * i * US, "LOW" if i % 13 else "HIGH") for i in range(60)]
@@ -225,7 +187,7 @@ def test_memory_inside_a_wide_chunk(spark, chunk_seconds, parallel):
         .select("msg_id", "sensor_id", F.timestamp_micros("us").alias("time"), "severity")
     memory = ("s1", start - 10 * US, RANK["HIGH"])
     state = spark.createDataFrame([memory], "key string, last_clock long, last_rank int")
-    got = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk_seconds=chunk_seconds,
-                                            initial_state=state, parallel_stitch=parallel).collect())
+    got = sorted(r.msg_id for r in throttle(df, cooldowns=[60], chunk=chunk_seconds,
+                                            initial_state=state).collect())
     flags = reference_fold([(memory[0], memory[1], memory[2]), *((k, us, RANK[s]) for _, k, us, s in rows)], 60 * US)
     assert got == [i for i, sent in enumerate(flags[1:]) if sent]

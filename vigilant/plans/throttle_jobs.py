@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilant.operators.ordered import with_prior_max
-from vigilant.operators.throttle import escalations, sequential_throttle, throttle
+from vigilant.operators.throttle import escalations, throttle
 from vigilant.plans import message_jobs, scoring_jobs
 from vigilant.plans.scoring_jobs import ALERT_CANDIDATES_SQL
-from vigilant.sources.tables import read_alert_messages
 
 COOLDOWN_S = 60
 # Cooldowns compared when choosing one, in seconds.
@@ -26,29 +24,10 @@ def throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return throttle(alerts, "sensor_id", "time", ["msg_id"], [COOLDOWN_S]).select(*ALERT_OUT)
 
 
-def clock_runs_backwards(records: DataFrame, order_col: str, clock_col: str) -> bool:
-    """Whether some record's clock is earlier than a clock before it in ``order_col`` order.
-
-    One distributed prefix-max scan over the order; no key gathers in one task.
-    """
-    scanned = with_prior_max(records.select(order_col, clock_col), order_col, order_col, clock_col,
-                             "_prior")
-    return scanned.filter(F.col(clock_col) < F.col("_prior")).limit(1).count() > 0
-
-
 def throttle_alerts_arrival_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Throttled on the arrival clock: delivery (msg_id) order, publication time as the clock.
-
-    When publication times never run backwards along msg_id, (published_at,
-    msg_id) order is msg_id order and the parallel chunked throttle applies;
-    otherwise the exact row-by-row fold in msg_id order is used.
-    """
+    """Throttled on the arrival clock: delivery (msg_id) order, publication time as the clock."""
     alerts = message_jobs.valid_alert_messages(spark, tables_dir, with_published=True)
-    raw = read_alert_messages(spark, tables_dir, ["msg_id", "published_at"])
-    if clock_runs_backwards(raw, "msg_id", "published_at"):
-        sent = sequential_throttle(alerts, "sensor_id", "published_at", ["msg_id"], COOLDOWN_S)
-    else:
-        sent = throttle(alerts, "sensor_id", "published_at", ["msg_id"], [COOLDOWN_S])
+    sent = throttle(alerts, "sensor_id", "published_at", ["msg_id"], [COOLDOWN_S], arrival_order=True)
     return sent.select("msg_id", "published_at", *ALERT_OUT[1:])
 
 
