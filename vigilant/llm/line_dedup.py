@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vigilant.llm.edit_distance import within
 from vigilant.llm.linking import link_buckets
 from vigilant.llm.storage import KeptTables
-from vigilant.llm.words import WordNumbers, signed
+from vigilant.llm.words import mixed, signed
 
 MIN_WORDS = 5
 #: Lines within MAX_BITS bits agree in BLOCKS - MAX_BITS blocks at least.  More
@@ -37,6 +37,12 @@ _FOLD = bytes(
 #: Each bit of a byte as a byte of its own, so that sums of up to 255 fit.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 _RUN = 255
+#: A random number for each byte at each of 64 places in a word; none for gaps.
+_LETTERS = mixed(np.arange(1, 64 * 256 + 1, dtype=np.uint64)).reshape(64, 256)
+_LETTERS[:, :33] = 0
+_LETTERS = _LETTERS.ravel()
+#: Lines are hashed together up to this many bytes, so that memory stays small.
+_TOGETHER = 1 << 20
 
 
 def folded_lines(text: str) -> list[list[bytes]]:
@@ -58,23 +64,39 @@ def simhashes(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64)[:, 0]
 
 
+def line_prints(lines: list[bytes], sizes: list[int]) -> np.ndarray:
+    """SimHashes of lines whose words, ``sizes`` of them, are parted by single spaces."""
+    codes = np.frombuffer(b"\n".join(lines), np.uint8)
+    gaps = np.flatnonzero(codes <= 32)
+    starts = np.concatenate([[0], gaps + 1]).astype(np.int32)
+    place = np.arange(len(codes), dtype=np.int32) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    letters = _LETTERS[((place & 63) << 8) + codes]
+    return simhashes(mixed(np.add.reduceat(letters, starts)), np.array(sizes))
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = WordNumbers()
     for batch in batches:
-        ids, places, words, sizes, digests = [], [], [], [], []
+        ids, places, digests, prints = [], [], [], [np.empty(0, np.int64)]
+        waiting, sizes, together = [], [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            for place, line in enumerate(folded_lines(text or "")):
-                if len(line) >= MIN_WORDS:
+            for place, words in enumerate(folded_lines(text or "")):
+                if len(words) >= MIN_WORDS:
+                    line = b" ".join(words)
                     ids.append(doc_id)
                     places.append(place)
-                    words += line
-                    sizes.append(len(line))
-                    digests.append(xxhash.xxh3_128_digest(b" ".join(line)))
+                    digests.append(xxhash.xxh3_128_digest(line))
+                    waiting.append(line)
+                    sizes.append(len(words))
+                    together += len(line)
+                    if together >= _TOGETHER:
+                        prints.append(line_prints(waiting, sizes))
+                        waiting, sizes, together = [], [], 0
+        if waiting:
+            prints.append(line_prints(waiting, sizes))
         keys = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        prints = simhashes(numbers.of(words), np.array(sizes)) if sizes else np.empty(0, np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys[:, 0]),
-             pa.array(keys[:, 1]), pa.array(prints)],
+             pa.array(keys[:, 1]), pa.array(np.concatenate(prints))],
             ["doc_id", "place", "high", "low", "print"])
 
 

@@ -38,19 +38,20 @@ def components(tables: KeptTables, links: DataFrame) -> DataFrame:
     labels = tables.keep(both.groupBy("node").agg(
         F.least(F.min("other"), F.col("node")).alias("component")))
     while True:
-        heard = both.join(labels.toDF("other", "component"), "other").select("node", "component")
-        lower = tables.keep(labels.union(heard).groupBy("node").agg(
-            F.min("component").alias("component")))
-        jumped = lower.join(lower.toDF("component", "next"), "component", "left").select(
-            "node", F.least("component", "next").alias("component"))
-        following = tables.keep(jumped)
-        done = following.join(labels.toDF("node", "before"), "node").filter(
-            "component != before").isEmpty()
-        tables.release(labels, lower)
+        heard = both.join(labels.select(F.col("node").alias("other"), "component"), "other").select(
+            "node", "component", F.lit(None).cast("long").alias("before"))
+        lower = labels.select("node", "component", F.col("component").alias("before")).union(heard).groupBy(
+            "node").agg(F.min("component").alias("component"), F.max("before").alias("before"))
+        following = tables.keep(
+            lower.join(lower.select(F.col("node").alias("component"), F.col("component").alias("next")),
+                       "component", "left")
+            .select("node", F.least("component", "next").alias("component"), "before"))
+        done = following.filter("component != before").isEmpty()
+        tables.release(labels)
         labels = following
         if done:
             tables.release(both)
-            return labels
+            return labels.drop("before")
 
 
 def shared_buckets(tables: KeptTables, members: DataFrame) -> DataFrame:
@@ -96,8 +97,7 @@ def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm,
     pass it leave the bucket.
     """
     shared = shared_buckets(tables, members)
-    links = tables.keep(confirm(leader_pairs(shared, alike)))
-    labels = components(tables, links)
+    labels = components(tables, confirm(leader_pairs(shared, alike)))
     leaders = 64
     while True:
         left = unsettled(tables, shared, labels)
@@ -109,8 +109,8 @@ def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm,
                      F.col("l_component") != F.col("component"), alike)
         found = tables.keep(confirm(pairs))
         if not found.isEmpty():
-            links = tables.keep(links.union(found))
-            labels = components(tables, links)
+            known = labels.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+            labels = components(tables, known.union(found))
         if leaders >= most:
             return labels
         leaders *= 64
