@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from vigilant.plans import delivery_jobs
 from vigilant.sources.sinks import append_batch, write_once, write_table
@@ -23,6 +24,26 @@ def test_write_once(spark, tmp_path):
     assert (partial / "part-0.parquet").exists()
 
 
+def test_retry_after_a_failed_write(spark, tmp_path):
+    store = str(tmp_path / "store")
+    assert append_batch(spark.range(2), store, 1)
+    broken = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("made up for the test")))
+                                   .otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        append_batch(broken, store, 2)
+    assert spark.read.parquet(store).count() == 2
+    assert append_batch(spark.range(4), store, 2)
+    assert spark.read.parquet(store).count() == 6
+
+
+def test_deliveries_share_one_store(spark, sf001, sf01, tmp_path):
+    out = str(tmp_path / "delivery")
+    first = delivery_jobs.deliver_alerts_open_gate(spark, sf01, out).collect()
+    second = delivery_jobs.deliver_alerts_open_gate(spark, sf001, out).collect()
+    assert min(r.id for r in second) > max(r.id for r in first)
+    assert spark.read.parquet(f"{out}/sensor_alerts").count() == len(first) + len(second)
+
+
 def test_append_batch_twice(spark, tmp_path):
     path = str(tmp_path / "store")
     assert append_batch(spark.range(2), path, 7) is True

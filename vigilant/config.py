@@ -67,11 +67,16 @@ def input_fingerprint(spark: SparkSession, source: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+#: Raised whenever a job's stored output changes its form or meaning.
+OUTPUT_VERSION = 2
+
+
+def job_dir(spark: SparkSession, job: str, source: str, **settings) -> str:
     """A stable folder for one job's outputs on one version of an input folder.
 
-    The same job on the same input files always lands in the same place, so
-    a rerun finds its committed output instead of adding to it; changed
-    input files get a new folder.
+    The same job with the same ``settings`` on the same input files always
+    lands in the same place, so a rerun finds its committed output instead of
+    adding to it; changed input files or settings get a new folder.
     """
-    return f"{checkpoint_root(spark)}/vigilant/{job}/{input_fingerprint(spark, source)}"
+    made_with = hashlib.sha1(repr((OUTPUT_VERSION, sorted(settings.items()))).encode("utf-8")).hexdigest()[:8]
+    return f"{checkpoint_root(spark)}/vigilant/{job}/{input_fingerprint(spark, source)}-{made_with}"

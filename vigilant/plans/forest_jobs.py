@@ -17,7 +17,8 @@ SEED = 42
 
 
 def model_dir(spark: SparkSession, tables_dir: str) -> str:
-    return job_dir(spark, "alert_forest", tables_dir)
+    return job_dir(spark, "alert_forest", tables_dir, features=FEATURES, trees=TREES,
+                   contamination=CONTAMINATION, seed=SEED)
 
 
 def train_and_save(spark: SparkSession, tables_dir: str) -> forest.ForestModel:
@@ -68,5 +69,5 @@ def deliver_alerts_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery with the trained gate: only alerts the forest flags reach the
     throttle, the store and the outbox."""
     model = train_and_save(spark, tables_dir)
-    return delivery_jobs.deliver_alerts(spark, tables_dir, forest.gate(model), None,
-                                        "delivery_gated")
+    return delivery_jobs.deliver_alerts(spark, tables_dir, forest.gate(model), None, "delivery_gated",
+                                        model=model_dir(spark, tables_dir))

@@ -2,12 +2,16 @@
 
 A written folder counts once Spark's ``_SUCCESS`` marker is in it.  Writing
 to a committed folder again is a no-op that returns what is there, so a
-rerun on the same input adds nothing; a folder that exists without the
-marker is left alone and reported, never overwritten.
+rerun on the same input adds nothing.  Rows are written to a hidden folder of
+their own and renamed when complete: a write that failed leaves nothing that
+readers or the next run would see.  A folder that exists without the marker is
+not one of these; it is left alone and reported.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,18 +33,22 @@ def committed(spark: SparkSession, path: str) -> bool:
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as Parquet at ``path`` unless a committed copy is there.
 
-    Returns True when it wrote.  Raises FileExistsError for an uncommitted
-    folder (an interrupted write) rather than deleting it.
+    Returns True when it wrote.  Raises FileExistsError for a folder without
+    the marker rather than deleting it.
     """
     spark = df.sparkSession
     if committed(spark, path):
         return False
     if path_exists(spark, path):
         raise FileExistsError(f"{path} exists without a _SUCCESS marker; inspect or remove it")
-    writer = df.write.mode("errorifexists")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    target, fs = _fs(spark, path)
+    hidden = f"{target.getParent().toString()}/.writing-{uuid.uuid4().hex}"
+    writer.parquet(hidden)
+    if not fs.rename(_fs(spark, hidden)[0], target):
+        raise OSError(f"could not rename {hidden} to {path}")
     return True
 
 
@@ -57,3 +65,11 @@ def append_batch(df: DataFrame, path: str, batch_id: int | str) -> bool:
     append idempotent.  Returns True when it wrote.
     """
     return write_once(df, f"{path}/batch={batch_id}")
+
+
+def any_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a table of batches holds at least one committed batch."""
+    if not path_exists(spark, path):
+        return False
+    p, fs = _fs(spark, path)
+    return any(committed(spark, status.getPath().toString()) for status in fs.listStatus(p))
