@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck
+from vigilant.operators import scoring
 from vigilant.plans import scoring_jobs as J
 
 
@@ -63,10 +64,19 @@ def test_stuck_sensor_windows(spark, folder):
 
 def test_single_pass_equals_join(spark, sf01):
     from vigilant.sources.tables import read_readings
-    from vigilant.operators import scoring
     readings = read_readings(spark, sf01, ["reading_id", "sensor_id", "time", "temperature"])
     for closed in (True, False):
         a = scoring.score_readings(readings, closed_end=closed).collect()
         b = scoring.score_readings(readings, closed_end=closed, single_pass=True).collect()
         key = lambda r: (r.reading_id, r.window_start, r.severity, round(r.z_score, 6) if r.z_score == r.z_score and r.z_score is not None else str(r.z_score))
         assert sorted(map(key, a), key=str) == sorted(map(key, b), key=str)
+
+
+def test_busy_hour_is_joined_in_slices(spark):
+    rows = spark.range(2400).selectExpr("id reading_id", "'hot' sensor_id", "timestamp_seconds(1717200000 + id) time",
+                                        "cast(id % 7 as double) temperature")
+    stats = scoring.window_stats(rows, "1 hour")
+    joined = scoring.attach_window_stats(rows, stats, "1 hour")
+    assert joined.count() == 2400 and joined.columns == [
+        "sensor_id", "window_start", "reading_id", "time", "temperature", "mean_temp", "stddev_temp"]
+    assert "_slice" in joined._jdf.queryExecution().executedPlan().toString()

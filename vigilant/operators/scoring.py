@@ -26,6 +26,10 @@ from vigilant.functions.timecols import (duration_seconds, is_window_boundary, s
 from vigilant.schemas import SCORED_COLUMNS
 
 
+#: Readings of windows this long or longer are joined in one slice for each such span.
+SLICE_SECONDS = 150
+
+
 def scorable(readings: DataFrame, time_col: str = "time", key_col: str = "sensor_id") -> DataFrame:
     """Readings that can be placed in a window: non-NULL time and sensor."""
     return readings.filter(F.col(time_col).isNotNull() & F.col(key_col).isNotNull())
@@ -78,7 +82,13 @@ def attach_window_stats(readings: DataFrame, stats: DataFrame, size="30 seconds"
         starts = F.array(own)
     candidates = scorable(readings, time_col, key_col).withColumn("window_start", F.explode(starts))
     stats = stats.select(F.col("sensor_id").alias(key_col), "window_start", "mean_temp", "stddev_temp")
-    return candidates.join(stats, [key_col, "window_start"], "inner")
+    slices = size_s // SLICE_SECONDS
+    if slices < 2:
+        return candidates.join(stats, [key_col, "window_start"], "inner")
+    # A busy sensor's long window would be one task; its few statistics are repeated instead.
+    candidates = candidates.withColumn("_slice", F.pmod(F.unix_seconds(time_col), F.lit(slices)))
+    stats = stats.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+    return candidates.join(stats, [key_col, "window_start", "_slice"], "inner").drop("_slice")
 
 
 def zscore(value: Column, mean: Column, stddev: Column) -> Column:
