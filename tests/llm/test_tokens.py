@@ -11,13 +11,13 @@ from vigilant.llm.cutting_stock import plan_bins
 from vigilant.llm.token_ids import id_bytes, tokenizer_json
 
 ODD = [None, "", " ", "a  b", "x \n\n y", "\t\t a", "don't  'S it's  　x", "a\x1c\x1db ..\x1f.", "<|endoftext|> hi",
-       "ééééé    z", "日本語のテキスト", "🙂🙂 ok", "x" * 300 + "\r\n" + "y " * 100]
+       "one  <|endoftext|><|endoftext|>two <|endoftext|", "ééééé    z",
+       "日本語のテキスト", "🙂🙂 ok", "x" * 300 + "\r\n" + "y " * 100]
 
 
 @pytest.fixture(scope="module")
 def byte_tokenizer(tokenizers_dir):
     tokenizer = Tokenizer.from_file(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

@@ -27,12 +27,17 @@ _PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 class WordCache(dict):
     """A value for each word, from a function; frequent words are remembered.
-    A word takes the ``spaces`` before it along."""
+    A word takes the ``spaces`` before it along.  The strings in ``fixed`` have
+    the values given there and part the text wherever they stand."""
 
-    def __init__(self, evaluate: Callable[[str], Any], spaces: str = WHITE_SPACE):
+    def __init__(self, evaluate: Callable[[str], Any], spaces: str = WHITE_SPACE,
+                 fixed: dict[str, Any] | None = None):
         super().__init__()
         self.evaluate = evaluate
         self.words = re.compile(f"[{spaces}]*[^{spaces}]+|[{spaces}]+")
+        self.fixed = fixed or {}
+        longest_first = sorted(self.fixed, key=len, reverse=True)
+        self.parting = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if fixed else None
 
     def __missing__(self, word: str):
         value = self.evaluate(word)
@@ -44,7 +49,12 @@ class WordCache(dict):
 
     def of(self, text: str) -> Iterator:
         """The values of the text's words, in order."""
-        return map(self.__getitem__, self.words.findall(text))
+        parts = self.parting.split(text) if self.parting else [text]
+        for number, part in enumerate(parts):
+            if number % 2:
+                yield self.fixed[part]
+            else:
+                yield from map(self.__getitem__, self.words.findall(part))
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -63,10 +73,13 @@ def _letters() -> dict[str, int]:
 
 def id_bytes(definition: str) -> WordCache:
     """Ids of words as little-endian unsigned 32-bit numbers, for a byte-level
-    vocabulary whose ids follow the order of its merges.  Strings of special
-    tokens are ordinary text."""
+    vocabulary whose ids follow the order of its merges.  The string of an
+    added token, such as an end mark, has that token's id."""
     parsed = json.loads(definition)
-    special = {token["id"] for token in parsed["added_tokens"]}
+    added = parsed["added_tokens"]
+    if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens must match their own characters anywhere")
+    special = {token["id"] for token in added}
     letters = _letters()
     ranks = {bytes(letters[c] for c in token): number
              for token, number in parsed["model"]["vocab"].items() if number not in special}
@@ -76,4 +89,4 @@ def id_bytes(definition: str) -> WordCache:
         ids = encoder.encode_ordinary(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return WordCache(evaluate)
+    return WordCache(evaluate, fixed={token["content"]: struct.pack("<I", token["id"]) for token in added})
