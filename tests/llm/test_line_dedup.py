@@ -39,6 +39,18 @@ def test_keeps_first_of_each_group(documents, sentence):
                    6: ("", 1), None: (line, 0)}
 
 
+def test_finds_lines_with_a_changed_word(documents, sentence):
+    rows = []
+    for size in (8, 12, 27, 60, 100):
+        for seed in range(20):
+            words = [f"{word}abc" for word in sentence(1000 * size + seed, size)]
+            rows.append((len(rows), " ".join(words)))
+            words[seed % size] = words[seed % size][:-3] + "xyz"
+            rows.append((len(rows), " ".join(words)))
+    cut = {r.doc_id for r in cut_repeated_lines(documents(rows)).collect() if r.lines_cut}
+    assert all(doc_id % 2 for doc_id in cut) and len(cut) >= 97
+
+
 def test_empty_table(documents):
     got = cut_repeated_lines(documents([]))
     assert got.collect() == [] and got.columns[:2] == ["doc_id", "text"]

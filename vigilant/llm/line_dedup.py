@@ -1,10 +1,11 @@
 """Near-equal lines across a corpus, each kept once.
 
 Lines are compared without case, punctuation and the values of digits.  Equal
-lines collapse first.  Each remaining line gets a 64-bit SimHash of its words;
-lines that differ in at most ``MAX_BITS`` bits agree in whole blocks of the
-hash, by which they meet.  A pair is confirmed when the edit distance of the
-two lines is at most a tenth of the longer one.  Of each connected group the
+lines collapse first.  The others meet by MinHash: each of ``BANDS`` keys joins
+the smallest hashes of a line's short pieces under ``ROWS`` orders, so two lines
+that share most pieces share a key.  Lines that met and whose 64-bit SimHashes
+are not as far apart as those of unrelated lines are confirmed when their edit
+distance is at most a tenth of the longer one.  Of each connected group the
 first occurrence stays, by doc_id and place; the others are cut out of their
 documents.  Lines of fewer than ``MIN_WORDS`` words always stay.
 """
@@ -12,7 +13,6 @@ documents.  Lines of fewer than ``MIN_WORDS`` words always stay.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,12 @@ from vigilant.llm.storage import KeptTables
 from vigilant.llm.words import mixed, signed
 
 MIN_WORDS = 5
-#: Lines within MAX_BITS bits agree in BLOCKS - MAX_BITS blocks at least.  More
-#: blocks make keys more selective: 5 suit billions of lines, 7 suit trillions.
-MAX_BITS, BLOCKS = 3, 5
+#: More rows make keys more selective, more bands find lines that share less.
+ROWS, BANDS = 3, 16
+#: Bytes of a piece.  Short pieces survive scattered typing errors.
+PIECE = 6
+#: SimHashes of unrelated lines differ in about 32 of 64 bits.
+MAX_BITS = 26
 EDIT_SHARE = 0.1
 
 _FOLD = bytes(
@@ -37,10 +40,10 @@ _FOLD = bytes(
 #: Each bit of a byte as a byte of its own, so that sums of up to 255 fit.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 _RUN = 255
-#: A random number for each byte at each of 64 places in a word; none for gaps.
-_LETTERS = mixed(np.arange(1, 64 * 256 + 1, dtype=np.uint64)).reshape(64, 256)
-_LETTERS[:, :33] = 0
-_LETTERS = _LETTERS.ravel()
+#: A random number for each byte at each place in a piece.
+_LETTERS = mixed(np.arange(1, PIECE * 256 + 1, dtype=np.uint64)).reshape(PIECE, 256)
+_ORDERS = mixed(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)).astype(np.uint32).reshape(BANDS, ROWS) | np.uint32(1)
+_KEYS = [f"key{band}" for band in range(BANDS)]
 #: Lines are hashed together up to this many bytes, so that memory stays small.
 _TOGETHER = 1 << 20
 
@@ -52,8 +55,8 @@ def folded_lines(text: str) -> list[list[bytes]]:
 
 
 def simhashes(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The majority of each bit over the words of each line; ``numbers`` holds
-    the lines' words one after another."""
+    """The majority of each bit over the pieces of each line; ``numbers`` holds
+    the lines' pieces one after another."""
     runs = -(-sizes // _RUN)
     first_run = np.cumsum(runs) - runs
     place = np.arange(runs.sum()) - np.repeat(first_run, runs)
@@ -64,20 +67,33 @@ def simhashes(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int64)[:, 0]
 
 
-def line_prints(lines: list[bytes], sizes: list[int]) -> np.ndarray:
-    """SimHashes of lines whose words, ``sizes`` of them, are parted by single spaces."""
-    codes = np.frombuffer(b"\n".join(lines), np.uint8)
-    gaps = np.flatnonzero(codes <= 32)
-    starts = np.concatenate([[0], gaps + 1]).astype(np.int32)
-    place = np.arange(len(codes), dtype=np.int32) - np.repeat(starts, np.diff(starts, append=len(codes)))
-    letters = _LETTERS[((place & 63) << 8) + codes]
-    return simhashes(mixed(np.add.reduceat(letters, starts)), np.array(sizes))
+def line_prints(lines: list[bytes]) -> np.ndarray:
+    """A row for each line of at least ``PIECE`` bytes: its SimHash and its keys."""
+    codes = np.frombuffer(b"".join(lines), np.uint8)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    sizes = lengths - PIECE + 1
+    firsts = np.cumsum(sizes) - sizes
+    inside = np.ones(len(codes), bool)
+    ends = np.cumsum(lengths)
+    for back in range(1, PIECE):
+        inside[ends - back] = False
+    starts = np.flatnonzero(inside)
+    pieces = mixed(sum(_LETTERS[place][codes[starts + place]] for place in range(PIECE)))
+    prints = np.empty((len(lines), 1 + BANDS), np.int64)
+    prints[:, 0] = simhashes(pieces, sizes)
+    short = pieces.astype(np.uint32)
+    for band, orders in enumerate(_ORDERS):
+        key = np.full(len(lines), band, np.uint64)
+        for order in orders:
+            key = mixed((key << np.uint64(1)) + np.minimum.reduceat(short * order, firsts))
+        prints[:, 1 + band] = signed(key)
+    return prints
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, places, digests, prints = [], [], [], [np.empty(0, np.int64)]
-        waiting, sizes, together = [], [], 0
+        ids, places, digests, prints = [], [], [], [np.empty((0, 1 + BANDS), np.int64)]
+        waiting, together = [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             for place, words in enumerate(folded_lines(text or "")):
                 if len(words) >= MIN_WORDS:
@@ -86,18 +102,17 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     places.append(place)
                     digests.append(xxhash.xxh3_128_digest(line))
                     waiting.append(line)
-                    sizes.append(len(words))
                     together += len(line)
                     if together >= _TOGETHER:
-                        prints.append(line_prints(waiting, sizes))
-                        waiting, sizes, together = [], [], 0
+                        prints.append(line_prints(waiting))
+                        waiting, together = [], 0
         if waiting:
-            prints.append(line_prints(waiting, sizes))
-        keys = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            prints.append(line_prints(waiting))
+        digest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(keys[:, 0]),
-             pa.array(keys[:, 1]), pa.array(np.concatenate(prints))],
-            ["doc_id", "place", "high", "low", "print"])
+            [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(digest[:, 0]),
+             pa.array(digest[:, 1]), *map(pa.array, np.concatenate(prints).T.copy())],
+            ["doc_id", "place", "high", "low", "print", *_KEYS])
 
 
 def _near_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +123,6 @@ def _near_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(near, pa.bool_()))
 
 
-def _block_keys(name: str):
-    """A bucket for every choice of blocks that a similar line may agree in."""
-    edges = np.linspace(0, 64, BLOCKS + 1).astype(int)
-    masks = [sum(1 << bit for bit in range(a, b)) for a, b in zip(edges, edges[1:])]
-    chosen = [int(signed(np.array([sum(blocks)], np.uint64))[0])
-              for blocks in combinations(masks, BLOCKS - MAX_BITS)]
-    return F.array(*[F.xxhash64(F.lit(i), F.col(name).bitwiseAND(F.lit(mask)))
-                     for i, mask in enumerate(chosen)])
-
-
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and ``places``, the numbers (from 0) of the lines to cut, for
     each document with such lines.
@@ -128,10 +133,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     tables = KeptTables(documents.sparkSession)
     texts = documents.select("doc_id", "text").filter("doc_id is not null")
     lines = tables.keep(texts.mapInArrow(
-        _occurrences, "doc_id long, place int, high long, low long, print long"))
+        _occurrences, "doc_id long, place int, high long, low long, print long"
+        + "".join(f", {key} long" for key in _KEYS)))
     distinct = tables.keep(lines.groupBy("high", "low").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "place")).alias("first"),
-        F.first("print").alias("print")))
+        *[F.first(name).alias(name) for name in ["print", *_KEYS]]))
     # Different lines share a node once in 2**64 pairs; their texts decide then.
     firsts_of = distinct.select(F.col("high").alias("node"), "first")
 
@@ -153,7 +159,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         return both.mapInArrow(_near_equal, "a long, b long").distinct()
 
     members = distinct.select(F.col("high").alias("node"), "print",
-                              F.explode(_block_keys("print")).alias("bucket"))
+                              F.explode(F.array(*_KEYS)).alias("bucket"))
     bits = F.bit_count(F.col("l_print").bitwiseXOR(F.col("print")))
     labels = link_buckets(tables, members, confirm, bits <= MAX_BITS)
     labelled = distinct.join(labels.withColumnRenamed("node", "high"), "high", "left")
