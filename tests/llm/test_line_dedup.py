@@ -51,6 +51,12 @@ def test_finds_lines_with_a_changed_word(documents, sentence):
     assert all(doc_id % 2 for doc_id in cut) and len(cut) >= 97
 
 
+def test_keeps_rows_of_different_numbers(documents):
+    rows = [(1, "12 34 56 78 90"), (2, "98 76 54 32 10"), (3, "12, 34, 56, 78, 90"),
+            (4, "the total of all orders of the year 2019"), (5, "the total of all orders of the year 2018")]
+    assert {r.doc_id for r in cut_repeated_lines(documents(rows)).collect() if r.lines_cut} == {3, 5}
+
+
 def test_empty_table(documents):
     got = cut_repeated_lines(documents([]))
     assert got.collect() == [] and got.columns[:2] == ["doc_id", "text"]

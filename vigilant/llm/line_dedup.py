@@ -1,13 +1,13 @@
 """Near-equal lines across a corpus, each kept once.
 
-Lines are compared without case, punctuation and the values of digits.  Equal
-lines collapse first.  The others meet by MinHash: each of ``BANDS`` keys joins
-the smallest hashes of a line's short pieces under ``ROWS`` orders, so two lines
-that share most pieces share a key.  Lines that met and whose 64-bit SimHashes
-are not as far apart as those of unrelated lines are confirmed when their edit
-distance is at most a tenth of the longer one.  Of each connected group the
-first occurrence stays, by doc_id and place; the others are cut out of their
-documents.  Lines of fewer than ``MIN_WORDS`` words always stay.
+Lines are compared without case and punctuation.  Equal lines collapse first.
+The others meet by MinHash: each of ``BANDS`` keys joins the smallest hashes of
+a line's short pieces under ``ROWS`` orders, so two lines that share most pieces
+share a key.  Lines that met and whose 64-bit SimHashes are not as far apart as
+those of unrelated lines are confirmed when their edit distance is at most a
+tenth of the longer one.  Of each connected group the first occurrence stays, by
+doc_id and place; the others are cut out of their documents.  Lines of fewer
+than ``MIN_WORDS`` words always stay.
 """
 
 from __future__ import annotations
@@ -35,8 +35,7 @@ MAX_BITS = 26
 EDIT_SHARE = 0.1
 
 _FOLD = bytes(
-    c if chr(c) == "\n" or c > 127 else ord("0") if chr(c).isdigit()
-    else c if chr(c).isalpha() else 32 for c in range(256))
+    c if chr(c) == "\n" or c > 127 or chr(c).isalnum() else 32 for c in range(256))
 #: Each bit of a byte as a byte of its own, so that sums of up to 255 fit.
 _SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 _RUN = 255
