@@ -35,7 +35,7 @@ def test_keeps_first_of_each_group(documents, sentence):
     rows = [(1, f"own words of the first document\n{line}"), (2, f"{line.upper()}!\nshort line"),
             (3, f"short line\n{near}\n{line}"), (4, None), (5, ""), (6, line), (None, line)]
     got = {r.doc_id: (r.text, r.lines_cut) for r in cut_repeated_lines(documents(rows)).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("short line", 1), 3: ("short line", 2), 4: (None, 0), 5: ("", 0),
+    assert got == {1: (rows[0][1], 0), 2: ("short line", 1), 3: ("", 3), 4: (None, 0), 5: ("", 0),
                    6: ("", 1), None: (line, 0)}
 
 
@@ -57,6 +57,15 @@ def test_keeps_rows_of_different_numbers(documents):
     assert {r.doc_id for r in cut_repeated_lines(documents(rows)).collect() if r.lines_cut} == {3, 5}
 
 
+def test_short_lines_go_with_their_document(documents, sentence):
+    line = " ".join(sentence(7, 30))
+    unspaced = "これは空白のない長い一行の文章です"
+    rows = [(1, f"Title\n{line}\n\n--\nThe end"), (2, f"Title\n{line}\n\n--\nThe end"), (3, "the end.\n"),
+            (4, "Title\nOther words\nThe end"), (5, f"{unspaced}\none"), (6, f"{unspaced}\ntwo")]
+    got = {r.doc_id: r.text for r in cut_repeated_lines(documents(rows)).collect()}
+    assert got == dict(rows) | {2: "", 3: "", 6: "two"}
+
+
 def test_empty_table(documents):
     got = cut_repeated_lines(documents([]))
     assert got.collect() == [] and got.columns[:2] == ["doc_id", "text"]

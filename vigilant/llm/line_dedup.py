@@ -6,8 +6,9 @@ a line's short pieces under ``ROWS`` orders, so two lines that share most pieces
 share a key.  Lines that met and whose 64-bit SimHashes are not as far apart as
 those of unrelated lines are confirmed when their edit distance is at most a
 tenth of the longer one.  Of each connected group the first occurrence stays, by
-doc_id and place; the others are cut out of their documents.  Lines of fewer
-than ``MIN_WORDS`` words always stay.
+doc_id and place; the others are cut out of their documents.  Short lines, below
+both ``MIN_WORDS`` words and ``MIN_BYTES`` bytes, often repeat by chance: they
+stay, unless every line of their document has occurred before.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from vigilant.llm.storage import KeptTables
 from vigilant.llm.words import mixed, signed
 
 MIN_WORDS = 5
+#: Bytes rather than words tell a long line in a script without spaces.
+MIN_BYTES = 24
 #: More rows make keys more selective, more bands find lines that share less.
 ROWS, BANDS = 3, 16
 #: Bytes of a piece.  Short pieces survive scattered typing errors.
@@ -90,16 +93,22 @@ def line_prints(lines: list[bytes]) -> np.ndarray:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with words, the number of such lines and of all lines in its
+    document, and the prints of a long line."""
     for batch in batches:
-        ids, places, digests, prints = [], [], [], [np.empty((0, 1 + BANDS), np.int64)]
+        rows, digests, long, prints = [], [], [], [np.empty((0, 1 + BANDS), np.int64)]
         waiting, together = [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            for place, words in enumerate(folded_lines(text or "")):
-                if len(words) >= MIN_WORDS:
-                    line = b" ".join(words)
-                    ids.append(doc_id)
-                    places.append(place)
-                    digests.append(xxhash.xxh3_128_digest(line))
+            lines = folded_lines(text or "")
+            filled = sum(map(bool, lines))
+            for place, words in enumerate(lines):
+                if not words:
+                    continue
+                line = b" ".join(words)
+                rows.append((doc_id, place, filled, len(lines)))
+                digests.append(xxhash.xxh3_128_digest(line))
+                long.append(len(words) >= MIN_WORDS or len(line) >= MIN_BYTES)
+                if long[-1]:
                     waiting.append(line)
                     together += len(line)
                     if together >= _TOGETHER:
@@ -107,11 +116,16 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         waiting, together = [], 0
         if waiting:
             prints.append(line_prints(waiting))
+        ids, *numbers = zip(*rows) if rows else [[]] * 4
         digest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        is_long = np.array(long, bool)
+        spread = np.zeros((1 + BANDS, len(rows)), np.int64)
+        spread[:, is_long] = np.concatenate(prints).T
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(digest[:, 0]),
-             pa.array(digest[:, 1]), *map(pa.array, np.concatenate(prints).T.copy())],
-            ["doc_id", "place", "high", "low", "print", *_KEYS])
+            [pa.array(ids, pa.int64()), *[pa.array(column, pa.int32()) for column in numbers],
+             pa.array(digest[:, 0]), pa.array(digest[:, 1]),
+             *[pa.array(column, mask=~is_long) for column in spread]],
+            ["doc_id", "place", "filled", "height", "high", "low", "print", *_KEYS])
 
 
 def _near_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,11 +146,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     tables = KeptTables(documents.sparkSession)
     texts = documents.select("doc_id", "text").filter("doc_id is not null")
     lines = tables.keep(texts.mapInArrow(
-        _occurrences, "doc_id long, place int, high long, low long, print long"
+        _occurrences, "doc_id long, place int, filled int, height int, high long, low long, print long"
         + "".join(f", {key} long" for key in _KEYS)))
     distinct = tables.keep(lines.groupBy("high", "low").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "place")).alias("first"),
         *[F.first(name).alias(name) for name in ["print", *_KEYS]]))
+    # The keys are needed once for each distinct line, not for each occurrence.
+    occurrences = tables.keep(lines.select(
+        "doc_id", "place", "filled", "height", "high", "low", F.col("print").isNotNull().alias("is_long")))
+    tables.release(lines)
     # Different lines share a node once in 2**64 pairs; their texts decide then.
     firsts_of = distinct.select(F.col("high").alias("node"), "first")
 
@@ -155,9 +173,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .select(F.struct("doc_id", "found.place").alias("first"), "found.line"))
         both = (close.join(found.toDF("a_first", "one"), "a_first")
                 .join(found.toDF("b_first", "two"), "b_first").select("a", "b", "one", "two"))
-        return both.mapInArrow(_near_equal, "a long, b long").distinct()
+        confirmed = tables.keep(both.mapInArrow(_near_equal, "a long, b long").distinct())
+        tables.release(close, found)
+        return confirmed
 
-    members = distinct.select(F.col("high").alias("node"), "print",
+    members = distinct.filter("print is not null").select(F.col("high").alias("node"), "print",
                               F.explode(F.array(*_KEYS)).alias("bucket"))
     bits = F.bit_count(F.col("l_print").bitwiseXOR(F.col("print")))
     labels = link_buckets(tables, members, confirm, bits <= MAX_BITS)
@@ -167,9 +187,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = tables.keep(linked.groupBy("component").agg(F.min("first").alias("first")))
     groups = tables.keep(alone.union(
         linked.drop("first").join(firsts, "component").select("high", "low", "first")))
-    return (lines.join(groups, ["high", "low"])
-            .filter(F.struct("doc_id", "place") != F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    repeated = (occurrences.join(groups, ["high", "low"])
+                .filter(F.struct("doc_id", "place") != F.col("first"))
+                .groupBy("doc_id").agg(
+                    F.collect_set("place").alias("all"),
+                    F.collect_set(F.when(F.col("is_long"), F.col("place"))).alias("long"),
+                    F.max("filled").alias("filled"), F.max("height").alias("height")))
+    places = F.when(F.size("all") == F.col("filled"), F.sequence(F.lit(0), F.col("height") - 1)).otherwise(
+        F.col("long"))
+    return repeated.select("doc_id", places.alias("places")).filter(F.size("places") > 0)
 
 
 def cut_repeated_lines(documents: DataFrame) -> DataFrame:
