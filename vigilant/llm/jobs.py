@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilant.llm import (chat_format, decontamination, line_dedup, near_duplicates, packing,
+from vigilant.llm import (best_two_fit, chat_format, decontamination, line_dedup, near_duplicates, packing,
                           quality_model, quality_rules, token_counts, toxicity, url_filter)
 
 
@@ -67,3 +67,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing.pack(read(spark, tables_dir, "documents"))
+
+
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in as few sequences of 1,024 tokens as can be."""
+    return best_two_fit.pack(read(spark, tables_dir, "documents"))
