@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from vigilant.llm.edit_distance import distance
 from vigilant.llm.spelling_variants import group_spellings, pivots, text_words
 
@@ -45,17 +47,14 @@ def test_every_near_pair_is_found(spark):
 
 def test_words_of_texts(spark):
     texts = [(1, "Straße, ÉTÉ it's x_y"), (2, None), (3, ""), (4, "12 – 中文")]
-    found = text_words(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert [r.word for r in found] == ["straße", "ÉtÉ", "it", "s", "x", "y"]
+    texts = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [r.word for r in text_words(texts, 1).collect()] == ["straße", "ÉtÉ", "it", "s", "x", "y"]
+    assert [r.word for r in text_words(texts, 6).collect()] == ["straße"]
     assert group_spellings(text_words(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
 
 
 def test_pivots_are_the_rarest_that_do_not_overlap():
-    draw = random.Random(3)
-    for _ in range(200):
-        places = sorted(draw.sample(range(12), draw.randint(3, 6)))
-        costs = [draw.randint(1, 9) for _ in places]
-        one, two = pivots(places, costs)
-        cost = dict(zip(places, costs))
+    costs = np.random.default_rng(3).integers(1, 9, (200, 8))
+    for row, one, two in zip(costs, *pivots(costs)):
         assert two - one >= 2
-        assert cost[one] + cost[two] == min(cost[a] + cost[b] for a in places for b in places if b - a >= 2)
+        assert row[one] + row[two] == min(row[a] + row[b] for a in range(8) for b in range(a + 2, 8))

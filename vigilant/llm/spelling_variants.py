@@ -15,18 +15,16 @@ verify, however many words share a bigram.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilant.llm.storage import KeptTables
+from vigilant.llm.words import mixed, signed
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
 MIN_LETTERS, MIN_TIMES = 7, 2
 #: A word's form is at least this many times as frequent.
 TIMES_AS_FREQUENT = 10
@@ -36,86 +34,110 @@ PREFIX = 3
 CLASSES = 1 << 16
 
 
-def text_words(documents: DataFrame) -> DataFrame:
-    """doc_id and ``word`` for every run of letters, with A-Z in lower case.
-    Null and empty texts have none."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return documents.select("doc_id", F.explode(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(0))).alias("word"))
-
-
-def gram_class(gram: str) -> int:
-    return zlib.crc32(gram.encode()) % CLASSES
-
-
-def pivots(places: list[int], costs: list[int]) -> tuple[int, int]:
-    """The two places, at least two apart, with the smallest sum of costs."""
-    cheapest, best, ahead = None, None, 0
-    for place, cost in zip(places, costs):
-        while places[ahead] <= place - 2:
-            if cheapest is None or costs[ahead] < cheapest[0]:
-                cheapest = (costs[ahead], places[ahead])
-            ahead += 1
-        if cheapest and (best is None or cheapest[0] + cost < best[0]):
-            best = (cheapest[0] + cost, cheapest[1], place)
-    return best[1:]
-
-
-def equal_parts(word: str, place: int, length: int, side: str) -> Iterator[str]:
-    """What a near word of ``length`` letters has in common with ``word`` if the
-    edit comes after the bigram at ``place``: all up to there, and either the
-    first or the second half of that word's other letters."""
-    start = place + 2
-    rest = length - start
-    if rest >= 0:
-        half = rest // 2
-        yield f"{side}{place} {length} {word[:start + half]}"
-        yield f"{side}{place} {length} {word[:start]} {word[len(word) - rest + half:]}"
-
-
-def word_keys(word: str, frequency: np.ndarray) -> tuple[int, list[str], list[str]]:
-    """The rank at which the prefix ends, the keys under which the word is found,
-    and the keys under which it looks for others."""
-    size, back = len(word), word[::-1]
-    ranks = [(int(frequency[c]), c) for c in (gram_class(word[i:i + 2]) for i in range(size - 1))]
-    last = sorted(ranks)[PREFIX - 1]
-    places = [place for place, rank in enumerate(ranks) if rank <= last]
-    found = [key for place in places for text, where, side in ((word, place, ">"), (back, size - 2 - place, "<"))
-             for key in equal_parts(text, where, size, side)]
-    first, second = pivots(places, [ranks[place][0] for place in places])
-    sought = [key for length in (size - 1, size, size + 1)
-              for text, where, side in ((word, first, ">"), (back, size - 2 - second, "<"))
-              for key in equal_parts(text, where, length, side)]
-    return last[0] * CLASSES + last[1], found, sought
+def text_words(documents: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
+    """doc_id and ``word`` for every run of at least ``min_letters`` letters, with
+    A-Z in lower case.  Null and empty texts have none."""
+    runs = F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{min_letters},}}"), F.lit(0))
+    plain = F.octet_length("word") == F.length("word")
+    lower = F.when(plain, F.lower("word")).otherwise(
+        F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lower)
+
+
+def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of each length: their places in the list, and a row of letters for each."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        yield rows, letters[starts[rows, None] + np.arange(size)]
+
+
+def gram_classes(letters: np.ndarray) -> np.ndarray:
+    return ((letters[:, :-1] * np.uint64(257) + letters[:, 1:]) % np.uint64(CLASSES)).astype(np.int64)
+
+
+def pivots(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the two places, at least two apart, with the smallest sum of costs."""
+    cheapest = np.minimum.accumulate(costs, axis=1)
+    second = (cheapest[:, :-2] + costs[:, 2:]).argmin(axis=1) + 2
+    lowest = np.take_along_axis(cheapest, second[:, None] - 2, axis=1)
+    return (costs == lowest).argmax(axis=1), second
+
+
+def beginnings(letters: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, 2, ... letters of each row."""
+    places = np.arange(letters.shape[1], dtype=np.uint64) << np.uint64(32)
+    return np.pad(np.cumsum(mixed(letters + places), axis=1, dtype=np.uint64), ((0, 0), (1, 0)))
+
+
+def equal_parts(ahead: np.ndarray, back: np.ndarray, places: np.ndarray, length: int, side: int) -> np.ndarray:
+    """Two keys for each row: what a near word of ``length`` letters has in common
+    with it if the edit comes after the bigram at its place.  That is all up to
+    there, and the first or the second half of that word's other letters.
+
+    ``ahead`` and ``back`` are hashes from the beginning and from the end."""
+    rows, start = np.arange(len(places)), places + 2
+    rest = np.maximum(length - start, 0)
+    half = rest // 2
+    place = mixed(((places * 2 + side) << 32 | length).astype(np.uint64))
+    return np.stack([mixed(ahead[rows, start + half] + place),
+                     mixed(mixed(ahead[rows, start] + place) + back[rows, rest - half])])
+
+
+def word_keys(letters: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, list[tuple[bool, np.ndarray, np.ndarray]]]:
+    """For words of one length the rank at which each prefix ends, and rows of
+    keys: those under which words are found, and those under which they look for others."""
+    size = letters.shape[1]
+    classes = gram_classes(letters)
+    ranks = frequency[classes] * CLASSES + classes
+    last = np.partition(ranks, PREFIX - 1, axis=1)[:, PREFIX - 1]
+    inside = ranks <= last[:, None]
+    ahead, back = beginnings(letters), beginnings(letters[:, ::-1])
+    rows, places = np.nonzero(inside)
+    keys = [(False, rows, key) for key in (*equal_parts(ahead[rows], back[rows], places, size, 0),
+                                           *equal_parts(back[rows], ahead[rows], size - 2 - places, size, 1))]
+    first, second = pivots(np.where(inside, frequency[classes], 1 << 60))
+    every = np.arange(len(letters))
+    for length in (size - 1, size, size + 1):
+        keys += [(True, every, key) for key in (*equal_parts(ahead, back, first, length, 0),
+                                                *equal_parts(back, ahead, size - 2 - second, length, 1))]
+    return last, keys
+
+
+def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CLASSES, np.int64)
+    for batch in batches:
+        for _, letters in by_length(batch["word"].to_pylist()):
+            counts += np.bincount(gram_classes(letters).ravel(), minlength=CLASSES)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["class", "n"])
 
 
 def _keyed(frequency: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, keys, seeks, rows = [], [], [], []
-            for row, word in enumerate(batch["word"].to_pylist()):
-                end, found, sought = word_keys(word, frequency)
-                for side, texts in ((False, found), (True, sought)):
-                    keys += map(xxhash.xxh3_64_intdigest, texts)
-                    seeks += [side] * len(texts)
-                    rows += [row] * len(texts)
-                    ends += [end] * len(texts)
-            rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(seeks, pa.bool_()),
-                 pa.array(ends, pa.int64()), batch["word"].take(rows), batch["n"].take(rows)],
-                ["key", "seeks", "last", "word", "n"])
+            for rows, letters in by_length(batch["word"].to_pylist()):
+                last, keys = word_keys(letters, frequency)
+                of = np.concatenate([part for _, part, _ in keys])
+                words = pa.array(rows[of])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed(np.concatenate([key for _, _, key in keys]))),
+                     pa.array(np.repeat([seeks for seeks, _, _ in keys], [len(key) for _, _, key in keys])),
+                     pa.array(last[of]), batch["word"].take(words), batch["n"].take(words)],
+                    ["key", "seeks", "last", "word", "n"])
     return run
 
 
 def near_words(tables: KeptTables, counted: DataFrame) -> DataFrame:
     """Distinct pairs of near words (one, one_n, two, two_n) among ``counted``
     (word, n), each word there once and of at least ``MIN_LETTERS`` letters."""
-    grams = F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, 2)))
-    classes = counted.select(grams.alias("gram")).groupBy(
-        F.pmod(F.crc32(F.encode("gram", "UTF-8")), F.lit(CLASSES)).alias("class")).count()
+    classes = counted.select("word").mapInArrow(_class_counts, "class long, n long").groupBy("class").agg(
+        F.sum("n").alias("n"))
     frequency = np.zeros(CLASSES, np.int64)
     for row in classes.collect():  # at most CLASSES rows
-        frequency[row["class"]] = row["count"]
+        frequency[row["class"]] = row["n"]
     keyed = tables.keep(counted.select("word", "n").mapInArrow(
         _keyed(frequency), "key long, seeks boolean, last long, word string, n long"))
     found = keyed.filter("not seeks").select("key", "last", F.col("word").alias("one"), F.col("n").alias("one_n"))
