@@ -91,14 +91,14 @@ def link_buckets(tables: KeptTables, members: DataFrame, confirm: Confirm,
                  alike: Column | None = None) -> DataFrame:
     """``node`` and ``component`` for every node with a confirmed link.
 
-    Unsettled buckets get 64 leaders, and 64 times as many with each further
+    Unsettled buckets get 1,024 leaders, and 64 times as many with each further
     look, until every item leads.  ``alike`` is a cheap test of two members on
     their further columns, those of the one prefixed with l_; only pairs that
     pass it leave the bucket.
     """
     shared = shared_buckets(tables, members)
     labels = components(tables, confirm(leader_pairs(shared, alike)))
-    leaders = 64
+    leaders = 1024
     while True:
         left = unsettled(tables, shared, labels)
         most = left.agg(F.max("size")).first()[0]

@@ -29,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 #: A kept table of up to this many bytes on disk may be sent to every executor.
 SMALL_BYTES = 8 << 20
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class KeptTables:
@@ -40,8 +41,15 @@ class KeptTables:
         self._kept: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read back.  What it shuffled is deleted at once,
+        since no later step can use it."""
         path = f"{self.folder}/{len(self._kept)}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_CLEAN_UP)
+        self.spark.conf.set(_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_CLEAN_UP, before)
         self._kept.append(self.spark.read.schema(df.schema).parquet(path))
         return self._kept[-1]
 
