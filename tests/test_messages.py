@@ -132,6 +132,14 @@ def test_encode_decode_round_trip(spark):
     assert "s3" not in rows        # the NULL temperature is omitted, so the record is incomplete
 
 
+def test_non_finite_numbers_are_encoded_as_numbers(spark):
+    rows = [('x","z_score":"NaN', float("nan"), float("-inf")), ("NaN", 1.5, float("inf"))]
+    alerts = spark.createDataFrame(rows, "sensor_id string, temperature double, z_score double") \
+        .selectExpr("*", "'CRITICAL' severity", "timestamp'2024-01-01' time")
+    bodies = [json.loads(r.value) for r in messages.encode_alerts(alerts).collect()]
+    assert [repr((b["sensor_id"], b["temperature"], b["z_score"])) for b in bodies] == [repr(row) for row in rows]
+
+
 def test_notification_text(spark):
     df = spark.createDataFrame(
         [(1, "s1", 30.0, 4.0, "CRITICAL"), (2, "sensor_7 ", 21.53, -0.7071, "LOW"),

@@ -130,14 +130,19 @@ def readings_from_messages(raw: DataFrame, strict: bool = False) -> DataFrame:
     return with_event_time(judged).select(*out)
 
 
+# Text values can't look like this: their quotes are escaped.
+_QUOTED_NUMBER = r'"(temperature|z_score)":"(NaN|-?Infinity)"'
+
+
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Key each alert by its sensor; the value is compact JSON of the five alert
     fields in wire order, NULL fields omitted, time as ISO-8601 UTC with
-    milliseconds."""
+    milliseconds.  Non-finite numbers are written bare (``NaN``, ``Infinity``),
+    as lenient JSON readers take them for numbers."""
     body = F.struct(F.col("sensor_id"), F.col("temperature"), F.col("z_score"), F.col("severity"),
                     utc_text(F.col("time"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("time"))
     return alerts.withColumn("key", F.col("sensor_id").cast("string")) \
-                 .withColumn("value", F.to_json(body))
+                 .withColumn("value", F.regexp_replace(F.to_json(body), _QUOTED_NUMBER, r'"$1":$2'))
 
 
 def decode_alerts(messages: DataFrame, value_col: str = "value") -> DataFrame:

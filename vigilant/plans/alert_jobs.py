@@ -1,11 +1,15 @@
-"""Batch jobs over the stored alerts table: API endpoints, dashboard, texts."""
+"""Batch jobs over the stored alerts table: API endpoints, dashboard, texts.
+
+``store`` names a folder that alerts are delivered to; its alerts are part of
+the table then.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilant.operators import alert_queries as Q
-from vigilant.sources.tables import read_alert_table
+from vigilant.sources.alert_store import read_stored_alerts
 
 # Endpoint defaults: page size of the API, the dashboard's page, the sensor
 # and severity of the filtered examples.
@@ -14,44 +18,44 @@ DASHBOARD_PAGE = 20
 EXAMPLE_SENSOR = "sensor_7"
 
 
-def api_recent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_recent_alerts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Newest 50 stored alerts, unfiltered, as the alerts endpoint returns them."""
-    return Q.recent_alerts(read_alert_table(spark, tables_dir), limit=API_PAGE)
+    return Q.recent_alerts(read_stored_alerts(spark, tables_dir, store), limit=API_PAGE)
 
 
-def api_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_sensor_alerts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Newest 50 alerts of sensor_7, as the per-sensor endpoint returns them."""
-    return Q.sensor_alerts(read_alert_table(spark, tables_dir), EXAMPLE_SENSOR, limit=API_PAGE)
+    return Q.sensor_alerts(read_stored_alerts(spark, tables_dir, store), EXAMPLE_SENSOR, limit=API_PAGE)
 
 
-def api_recent_alerts_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_recent_alerts_filtered(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Newest 100 CRITICAL alerts of sensor_7, both endpoint filters set."""
-    return Q.recent_alerts(read_alert_table(spark, tables_dir), "CRITICAL", EXAMPLE_SENSOR, 100)
+    return Q.recent_alerts(read_stored_alerts(spark, tables_dir, store), "CRITICAL", EXAMPLE_SENSOR, 100)
 
 
-def api_severity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def api_severity_stats(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stored alerts per severity, as the stats endpoint counts them."""
-    return Q.severity_counts(read_alert_table(spark, tables_dir, ["severity"]))
+    return Q.severity_counts(read_stored_alerts(spark, tables_dir, store, ["severity"]))
 
 
-def severity_counts_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def severity_counts_by_sensor(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stored alerts per (sensor, severity), behind the dashboard's sensor filter."""
-    return Q.severity_counts_by_sensor(read_alert_table(spark, tables_dir, ["sensor_id", "severity"]))
+    return Q.severity_counts_by_sensor(read_stored_alerts(spark, tables_dir, store, ["sensor_id", "severity"]))
 
 
-def alert_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_volume_by_hour(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stored alerts per UTC hour and severity."""
-    return Q.alert_volume_by_hour(read_alert_table(spark, tables_dir, ["severity", "time"]))
+    return Q.alert_volume_by_hour(read_stored_alerts(spark, tables_dir, store, ["severity", "time"]))
 
 
-def dashboard_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_figures(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Rows shown, critical shown, last alert time and critical total."""
-    return Q.alert_summary(read_alert_table(spark, tables_dir), limit=DASHBOARD_PAGE)
+    return Q.alert_summary(read_stored_alerts(spark, tables_dir, store), limit=DASHBOARD_PAGE)
 
 
-def notification_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notification_texts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The notification text of every stored alert."""
-    alerts = read_alert_table(spark, tables_dir)
+    alerts = read_stored_alerts(spark, tables_dir, store)
     return Q.format_notifications(alerts).select("id", "message")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vigilant.config import input_fingerprint, job_dir
 from vigilant.operators import delivery, messages
 from vigilant.plans import scoring_jobs
-from vigilant.sources.sinks import any_committed
 from vigilant.sources.tables import read_alert_messages, read_alert_table
 
 COOLDOWN_S = 60
@@ -29,7 +28,8 @@ def deliver_alerts(spark: SparkSession, tables_dir: str, gate=None, out_dir: str
     """One delivery of a folder's alert records, appended to the store in ``out_dir``.
 
     New ids follow the largest one in either the given stored alerts or that
-    store, so several inputs may be delivered to one store one after another.
+    store, so several inputs may be delivered to one store, also at once.  The
+    alert queries show them when they are given that store.
     ``settings`` tell deliveries with different gates apart.
     """
     target = out_dir or job_dir(spark, job, tables_dir, cooldown=COOLDOWN_S, **settings)
@@ -40,10 +40,7 @@ def deliver_alerts(spark: SparkSession, tables_dir: str, gate=None, out_dir: str
     decoded = _decoded(spark, tables_dir).checkpoint(eager=True)
     valid = messages.valid_alerts(decoded).drop("reject_reason")
     rejects = decoded.filter(F.col("reject_reason").isNotNull()).select("msg_id", "reject_reason")
-    stored = read_alert_table(spark, tables_dir, ["id"])
-    if any_committed(spark, f"{target}/sensor_alerts"):
-        stored = stored.union(spark.read.parquet(f"{target}/sensor_alerts").select("id"))
-    delivered = delivery.deliver(valid, stored, COOLDOWN_S, gate)
+    delivered = delivery.deliver(valid, read_alert_table(spark, tables_dir, ["id"]), target, COOLDOWN_S, gate)
     return delivery.write_delivery(delivered, rejects, target, batch)
 
 

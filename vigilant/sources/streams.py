@@ -44,11 +44,13 @@ def publish_messages(df: DataFrame, sink: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append (key, value) messages to a topic, or to a folder with Spark's exactly-once file sink.
 
-    ``key`` may be absent (unkeyed readings); strings are sent as UTF-8.
+    ``key`` may be absent (unkeyed readings); strings are sent as UTF-8.  A folder
+    also keeps ``msg_id`` and ``received_at``, which a topic sets itself.
     """
     key = F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary")
-    out = df.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
     topic = _topic(sink)
+    kept = [name for name in ("msg_id", "received_at") if topic is None and name in df.columns]
+    out = df.select(*kept, key.alias("key"), F.col("value").cast("binary").alias("value"))
     writer = out.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if topic is not None:
         writer = (writer.format("kafka").option("kafka.bootstrap.servers", topic[0])

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigilant.functions.timecols import utc_text
 from vigilant.operators import messages
-from vigilant.streaming.common import exists, start
+from vigilant.sources.sinks import append_batch
+from vigilant.streaming.common import start
 
 
 def forwarded(judged: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def forwarded(judged: DataFrame) -> DataFrame:
     unchanged: every value (booleans, NaN, extra fields) means what it meant
     on arrival, and ``parse_readings`` reads it with the fixed schema.
     """
-    return messages.accepted(judged).select("msg_id", F.col("value").cast("string").alias("value"))
+    arrival = [name for name in ("received_at",) if name in judged.columns]
+    return messages.accepted(judged).select("msg_id", *arrival, F.col("value").cast("string").alias("value"))
 
 
 def quarantined(judged: DataFrame) -> DataFrame:
@@ -29,18 +31,14 @@ def bridge_batch(batch: DataFrame, batch_id: int, out_dir: str, quarantine_dir:
                  strict: bool = False) -> None:
     """Judge one micro-batch; forward accepted messages and quarantine the rest.
 
-    Both outputs go to ``batch=<id>`` folders; a replayed batch whose outputs
-    are complete is skipped, an incomplete one is rewritten.
+    Both outputs go to ``batch=<id>`` folders that appear when complete and are
+    never written again, so those who follow the folder read each message once.
     """
-    spark = batch.sparkSession
-    done = (exists(spark, f"{out_dir}/batch={batch_id}/_SUCCESS")
-            and exists(spark, f"{quarantine_dir}/batch={batch_id}/_SUCCESS"))
-    if done:
-        return
-    judged = messages.validate_readings(batch.select("msg_id", "value"), strict).persist()
+    arrival = [name for name in ("received_at",) if name in batch.columns]
+    judged = messages.validate_readings(batch.select("msg_id", *arrival, "value"), strict).persist()
     try:
-        forwarded(judged).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        quarantined(judged).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        append_batch(forwarded(judged), out_dir, batch_id)
+        append_batch(quarantined(judged), quarantine_dir, batch_id)
     finally:
         judged.unpersist()
 
@@ -61,7 +59,19 @@ def start_reading_store(raw: DataFrame, store_dir: str, checkpoint: str,
     file sink, whose commit log makes a replayed micro-batch add nothing.
     Late readings are stored like any other; nothing is deduplicated.
     """
-    readings = messages.readings_from_messages(raw)
+    return _store(messages.readings_from_messages(raw), store_dir, checkpoint, trigger)
+
+
+def start_forwarded_store(forwarded_messages: DataFrame, store_dir: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Append the readings of messages that a bridge has accepted to the store.
+    Being valid, they are parsed with the fixed schema and not judged again."""
+    wire = messages.with_event_time(messages.parse_readings(forwarded_messages))
+    return _store(wire.select(F.col("msg_id").alias("reading_id"), "time", "sensor_id", "temperature", "humidity",
+                              F.col("received_at").alias("arrived_at")), store_dir, checkpoint, trigger)
+
+
+def _store(readings: DataFrame, store_dir: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     dated = readings.withColumn("date", F.coalesce(utc_text(F.col("time"), "yyyy-MM-dd"),
                                                    F.lit("unknown")))
     writer = (dated.writeStream.format("parquet").option("checkpointLocation", checkpoint)
