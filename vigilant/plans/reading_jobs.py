@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilant.config import job_dir
 from vigilant.operators import readings as R
 from vigilant.operators import scoring
+from vigilant.operators.runs import stuck_runs
 from vigilant.plans.scoring_jobs import SCORE_READINGS_SQL
 from vigilant.sources.sinks import write_table
 from vigilant.sources.tables import read_readings
@@ -66,6 +67,22 @@ def sensor_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reading_gaps(readings, SILENCE_S)
 
 
+def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of equal consecutive temperatures per sensor, the mark of a stuck device."""
+    return stuck_runs(read_readings(spark, tables_dir, ["reading_id", "sensor_id", "time", "temperature"]))
+
+
+STUCK_SENSOR_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, sensor_id, "time", temperature FROM sensor_readings
+           WHERE "time" IS NOT NULL AND sensor_id IS NOT NULL AND NOT isnan(temperature)),
+b AS (SELECT *, lag(temperature) OVER w IS DISTINCT FROM temperature AS starts FROM r
+      WINDOW w AS (PARTITION BY sensor_id ORDER BY "time", reading_id)),
+n AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY sensor_id ORDER BY "time", reading_id) AS run FROM b)
+SELECT sensor_id, arg_min(reading_id, ("time", reading_id)) AS first_reading_id, min(temperature) AS temperature,
+       count(*) AS readings, min("time") AS started_at, max("time") AS ended_at
+FROM n GROUP BY sensor_id, run HAVING count(*) > 1
+"""
+
 DUPLICATE_READINGS_SQL = """
 SELECT reading_id, count(*) AS copies FROM sensor_readings GROUP BY 1 HAVING count(*) > 1
 """

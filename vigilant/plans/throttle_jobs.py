@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilant.operators import runs
 from vigilant.operators.throttle import escalations, throttle
 from vigilant.plans import message_jobs, scoring_jobs
 from vigilant.plans.scoring_jobs import ALERT_CANDIDATES_SQL
@@ -48,6 +49,13 @@ def alert_escalations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return escalations(sent, COOLDOWN_S).select(*ALERT_OUT, "seconds_since_previous")
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's alerts grouped into incidents: alerts no more than a cooldown apart."""
+    alerts = message_jobs.valid_alert_messages(spark, tables_dir).checkpoint(eager=True)  # read twice
+    sent = throttle(alerts, "sensor_id", "time", ["msg_id"], [COOLDOWN_S])
+    return runs.alert_incidents(alerts, sent, COOLDOWN_S)
+
+
 def _throttle_candidates(candidates: DataFrame) -> DataFrame:
     return throttle(candidates, "sensor_id", "time", ["reading_id", "window_start"],
                     [COOLDOWN_S]).select(*CANDIDATE_OUT)
