@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilant.config import job_dir
 from vigilant.operators import readings as R
 from vigilant.operators import scoring
+from vigilant.operators.aggregates import repair_aggregates
 from vigilant.operators.runs import stuck_runs
 from vigilant.plans.scoring_jobs import SCORE_READINGS_SQL
 from vigilant.sources.sinks import write_table
@@ -67,6 +68,14 @@ def sensor_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reading_gaps(readings, SILENCE_S)
 
 
+def repair_late_aggregates(spark: SparkSession, tables_dir: str, aggregates_dir: str, repair: int = 1) -> DataFrame:
+    """Correct streamed window statistics by late readings; returns the windows
+    that have some, with their statistics before and after."""
+    columns = ["reading_id", "sensor_id", "time", "temperature"]
+    late = late_readings(spark, tables_dir)
+    return repair_aggregates(read_readings(spark, tables_dir, columns), late, aggregates_dir, repair)
+
+
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of equal consecutive temperatures per sensor, the mark of a stuck device."""
     return stuck_runs(read_readings(spark, tables_dir, ["reading_id", "sensor_id", "time", "temperature"]))
