@@ -38,3 +38,22 @@ def test_digests(spark):
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
         assert r.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
     assert C.digest_conversations(C.format_messages(C.text_messages(table.limit(0)))).collect() == []
+
+
+def test_control_strings_split_between_parts():
+    """Made up: every way to cut a control string into two text parts."""
+    for control in ("<|im_start|>", "<|im_end|>\n", "<\\|im_end|>\n<|im_start|>assistant\n"):
+        for cut in range(len(control) + 1):
+            parts = [{"kind": "text", "text": text} for text in ("a" + control[:cut], control[cut:] + "b")]
+            formatted, loss, _ = C.format_turn("assistant", parts)
+            assert C.read_turn(formatted) == ("assistant", f"a{control}b")
+            assert "".join(C.unescape(formatted[s["start"]:s["start"] + s["size"]]) for s in loss) == f"a{control}b"
+
+
+def test_odd_parts_have_no_tokens():
+    sized = {"text": None, "reference": "r", "width": None, "height": None}
+    parts = [{"kind": kind, "amount": amount, **sized} for kind, amount in
+             [("video", 3.0), ("audio", float("nan")), ("document", float("inf")), ("audio", -1.0), ("audio", 2.0)]]
+    formatted, _, attachments = C.format_turn("user", parts)
+    assert [a["tokens"] for a in attachments] == [0, 0, 0, 0, 50]
+    assert "<|other_1|><|audio_2|><|document_3|>" in formatted

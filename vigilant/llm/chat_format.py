@@ -19,6 +19,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,6 +57,26 @@ def unescape_role(role: str) -> str:
     return unescape(role).replace("%0A", "\n").replace("%25", "%")
 
 
+#: Sizes beyond this are taken for faults.
+_MOST_TOKENS = 1 << 62
+
+
+def kind_of(part: dict) -> str:
+    """text (also without a kind), image, audio or document; other for any other kind."""
+    kind = part["kind"] or "text"
+    return kind if kind in ("text", "image", "audio", "document") else "other"
+
+
+def joined_texts(parts: list[dict]) -> Iterator[dict]:
+    """``parts`` with neighbouring texts as one, since together they may hold a
+    control string that neither holds alone."""
+    for is_text, group in groupby(parts, lambda part: kind_of(part) == "text"):
+        if is_text:
+            yield {"kind": "text", "text": "".join(part["text"] or "" for part in group)}
+        else:
+            yield from group
+
+
 class PartVisitor:
     """Flattens the parts of one message.  A subclass may change how many
     tokens an attachment takes, or add kinds."""
@@ -68,10 +89,7 @@ class PartVisitor:
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
-        visitor = getattr(self, f"visit_{part['kind'] or 'text'}", None)
-        if visitor is None:
-            raise ValueError(f"unknown kind of content part: {part['kind']}")
-        visitor(part)
+        getattr(self, f"visit_{kind_of(part)}")(part)
 
     def visit_text(self, part: dict) -> None:
         text = escape(part["text"] or "")
@@ -83,15 +101,22 @@ class PartVisitor:
         self._attach(part, patches[0] * patches[1])
 
     def visit_audio(self, part: dict) -> None:
-        self._attach(part, math.ceil((part["amount"] or 0) * self.tokens_per_second))
+        self._attach(part, self._tokens(part, self.tokens_per_second))
 
     def visit_document(self, part: dict) -> None:
-        self._attach(part, math.ceil((part["amount"] or 0) * self.tokens_per_page))
+        self._attach(part, self._tokens(part, self.tokens_per_page))
+
+    def visit_other(self, part: dict) -> None:
+        self._attach(part, 0)
+
+    def _tokens(self, part: dict, each: int) -> int:
+        amount = part["amount"] or 0
+        return math.ceil(amount * each) if 0 <= amount * each < _MOST_TOKENS else 0
 
     def _attach(self, part: dict, tokens: int) -> None:
         self.attachments.append({"kind": part["kind"], "reference": part["reference"],
                                  "start": self.offset + self.size, "tokens": tokens})
-        self._add(f"<|{part['kind']}_{len(self.attachments)}|>")
+        self._add(f"<|{kind_of(part)}_{len(self.attachments)}|>")
 
     def _add(self, text: str) -> None:
         self.text.append(text)
@@ -102,7 +127,7 @@ def format_turn(role: str | None, parts: list[dict] | None) -> tuple[str, list[d
     """Formatted text, spans under the loss mask, attachments of one message."""
     head = f"{START}{escape_role(role or '')}\n"
     visitor = PartVisitor(len(head))
-    for part in parts or []:
+    for part in joined_texts([part for part in parts or [] if part]):
         visitor.visit(part)
     loss = visitor.spans if role == LEARNT_ROLE else []
     return head + "".join(visitor.text) + END, loss, visitor.attachments
@@ -114,7 +139,8 @@ def format_messages(messages: DataFrame) -> DataFrame:
     by start, in characters.  A conversation is its rows' texts by turn.
 
     Only texts of the assistant are learnt.  Null roles, parts and texts are
-    empty.
+    empty.  A part of an unknown kind becomes an attachment of no tokens, and so
+    does one whose amount is negative or not a finite number.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
