@@ -8,6 +8,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from vigilant.operators.ordered import with_position, with_prior_max
+from vigilant.operators.readings import health_page
 from vigilant.plans import reading_jobs as J
 from vigilant.plans import scoring_jobs
 
@@ -47,6 +48,16 @@ def test_sensor_silences(spark, tables):
     assert_same(df, duck(tables), J.SENSOR_SILENCES_SQL, df.columns)
 
 
+def test_hourly_health(spark, tables, tmp_path):
+    df = J.sensor_hourly_health(spark, tables, str(tmp_path / "health"))
+    assert_same(df, duck(tables), J.SENSOR_HOURLY_HEALTH_SQL, df.columns)
+    pages, after = [], None
+    while page := health_page(df, after, 7).collect():
+        pages += page
+        after = page[-1].sensor_id, page[-1].hour_start
+    assert pages == df.orderBy("sensor_id", "hour_start").collect()
+
+
 def test_rescore_is_score_subset(spark, tables):
     late = {r.reading_id for r in J.late_readings(spark, tables).collect()}
     scored = [r for r in scoring_jobs.score_readings(spark, tables).collect() if r.reading_id in late]

@@ -191,3 +191,15 @@ def test_memory_inside_a_wide_chunk(spark, chunk_seconds):
                                             initial_state=state).collect())
     flags = reference_fold([(memory[0], memory[1], memory[2]), *((k, us, RANK[s]) for _, k, us, s in rows)], 60 * US)
     assert got == [i for i, sent in enumerate(flags[1:]) if sent]
+
+
+def test_cutoff_sweep_agrees_with_single_runs(spark, sf01):
+    scored = scoring_jobs.score_readings(spark, sf01).checkpoint(eager=True)
+    got = {r.cutoff: (r.candidates, r.sensors, r.sent) for r in throttle_jobs.alert_cutoff_sweep(spark, sf01).collect()}
+    assert sorted(got) == [0.5, 0.8, 1.2, 1.5, 2.0]
+    assert got[0.5][0] == scoring_jobs.alert_candidates(spark, sf01).count()
+    assert got[0.5][2] == throttle_jobs.readings_to_sent_alerts(spark, sf01).count()
+    for cutoff in (1.2, 2.0):
+        above = scored.filter(F.abs("z_score") > cutoff)
+        sent = throttle(above, order_cols=["reading_id", "window_start"])
+        assert got[cutoff] == (above.count(), above.select("sensor_id").distinct().count(), sent.count())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigilant.functions.timecols import window_start
 from vigilant.operators.ordered import with_prior_max
 
 READING_COLUMNS = ["reading_id", "time", "sensor_id", "temperature", "humidity", "arrived_at"]
@@ -87,3 +90,35 @@ def reading_gaps(readings: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
             .select("sensor_id", F.timestamp_micros(F.col("_last")).alias("gap_start"),
                     F.timestamp_micros(F.col("_next_first")).alias("gap_end"),
                     (gap_us / F.lit(1_000_000)).cast("long").alias("gap_seconds")))
+
+
+def hourly_health(readings: DataFrame, late: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per sensor and UTC hour: distinct readings and the shares of them that came
+    ``late``, hold a NaN temperature or raised one of the ``alerts``.
+
+    The three inputs are stacked and folded by reading_id, so copies and readings
+    with several alerts count once and no join is needed.
+    """
+    marks = {"late": late, "nan": readings, "alert": alerts}
+    stacked = None
+    for mark, rows in marks.items():
+        holds = {name: F.lit(name == mark) for name in marks} | (
+            {"nan": F.coalesce(F.isnan("temperature"), F.lit(False))} if mark == "nan" else {})
+        part = rows.select("reading_id", "sensor_id", "time", *[flag.alias(name) for name, flag in holds.items()])
+        stacked = part if stacked is None else stacked.unionByName(part)
+    each = stacked.filter("sensor_id is not null and time is not null").groupBy("reading_id").agg(
+        F.first("sensor_id").alias("sensor_id"), F.first("time").alias("time"),
+        *[F.bool_or(name).alias(name) for name in marks])
+    return (each.groupBy("sensor_id", window_start(F.col("time"), 3600).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 *[(F.count_if(name) / F.count(F.lit(1))).alias(f"{name}_share") for name in marks]))
+
+
+def health_page(health: DataFrame, after: tuple[str, datetime] | None = None, limit: int = 100) -> DataFrame:
+    """The next rows after a sensor and hour, in that order.  On a table written in
+    this order the filter skips all files and row groups before the page."""
+    if after is not None:
+        sensor_id, hour_start = after
+        health = health.filter((F.col("sensor_id") >= sensor_id) & (
+            (F.col("sensor_id") > sensor_id) | (F.col("hour_start") > hour_start)))
+    return health.orderBy("sensor_id", "hour_start").limit(limit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigilant.config import job_dir
 from vigilant.operators import forest
+from vigilant.operators.throttle import throttle
 from vigilant.plans import delivery_jobs, message_jobs
 from vigilant.sources.tables import read_alert_table, read_prediction_requests
 
@@ -71,3 +72,23 @@ def deliver_alerts_gated(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_and_save(spark, tables_dir)
     return delivery_jobs.deliver_alerts(spark, tables_dir, forest.gate(model), None, "delivery_gated",
                                         model=model_dir(spark, tables_dir))
+
+
+def model_gate_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per severity, those that pass the forest gate, and notifications sent
+    without and with it.
+
+    Alerts that pass are throttled a second time as a key of their own, so both
+    runs take one pass.
+    """
+    scored = forest.score_frame(message_jobs.valid_alert_messages(spark, tables_dir), train_and_save(spark, tables_dir))
+    runs = F.when(F.col("anomaly"), F.array(F.lit("open"), F.lit("gated"))).otherwise(F.array(F.lit("open")))
+    alerts = (scored.select("msg_id", "sensor_id", "severity", "time", F.explode(runs).alias("gate"))
+              .withColumn("run", F.concat_ws(" ", "gate", "sensor_id")).checkpoint(eager=True))
+    sent = throttle(alerts, "run", "time", ["msg_id"], [delivery_jobs.COOLDOWN_S])
+    marked = alerts.select("severity", "gate", F.lit(False).alias("sent")).unionByName(
+        sent.select("severity", "gate", F.lit(True).alias("sent")))
+    return marked.groupBy("severity").agg(*[
+        F.count_if((F.col("gate") == gate) & (F.col("sent") == was_sent)).alias(name)
+        for name, gate, was_sent in [("alerts", "open", False), ("passed", "gated", False),
+                                     ("sent_open", "open", True), ("sent_gated", "gated", True)]])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilant.operators import delays
 from vigilant.operators import messages as M
 from vigilant.operators import scoring
 from vigilant.sources.tables import read_alert_messages, read_messages
@@ -54,3 +55,9 @@ def valid_alert_messages(spark: SparkSession, tables_dir: str, with_published: b
     columns = ["msg_id", "published_at", "value"] if with_published else ["msg_id", "value"]
     raw = read_alert_messages(spark, tables_dir, columns)
     return M.valid_alerts(M.decode_alerts(raw)).drop("reject_reason")
+
+
+def alert_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long alerts took from reading to topic, per hour of publication."""
+    sketches = delays.delay_sketches(valid_alert_messages(spark, tables_dir, with_published=True))
+    return delays.delay_figures(sketches).withColumnRenamed("span_start", "hour_start")

@@ -9,7 +9,8 @@ from vigilant.operators import readings as R
 from vigilant.operators import scoring
 from vigilant.operators.aggregates import repair_aggregates
 from vigilant.operators.runs import stuck_runs
-from vigilant.plans.scoring_jobs import SCORE_READINGS_SQL
+from vigilant.plans import scoring_jobs
+from vigilant.plans.scoring_jobs import ALERT_CANDIDATES_SQL, SCORE_READINGS_SQL
 from vigilant.sources.sinks import write_table
 from vigilant.sources.tables import read_readings
 
@@ -58,6 +59,14 @@ def sensor_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sensor_quality(readings, late)
 
 
+def sensor_hourly_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings per sensor and hour with the shares that came late, are NaN or raised
+    an alert; written once in that order, for ``readings.health_page`` to page through."""
+    readings = read_readings(spark, tables_dir, ["reading_id", "sensor_id", "time", "temperature"])
+    health = R.hourly_health(readings, late_readings(spark, tables_dir), scoring_jobs.alert_candidates(spark, tables_dir))
+    return write_table(health.orderBy("sensor_id", "hour_start"), out_dir or job_dir(spark, "hourly_health", tables_dir))
+
+
 # A device silent for more than five minutes is worth a look.
 SILENCE_S = 300
 
@@ -142,3 +151,16 @@ WHERE s.reading_id IN (SELECT reading_id FROM (""" + LATE_READINGS_SQL + """))
 DEDUP_READING_STORE_SQL = """
 SELECT DISTINCT reading_id, "time", sensor_id, temperature, humidity, arrived_at FROM sensor_readings
 """
+
+SENSOR_HOURLY_HEALTH_SQL = """
+WITH late AS (""" + LATE_READINGS_SQL + """), alerts AS (""" + ALERT_CANDIDATES_SQL + """),
+each_one AS (SELECT reading_id, any_value(sensor_id) AS sensor_id, any_value("time") AS "time",
+                    coalesce(bool_or(isnan(temperature)), false) AS is_nan
+             FROM sensor_readings WHERE sensor_id IS NOT NULL AND "time" IS NOT NULL GROUP BY 1)
+SELECT sensor_id, timezone('UTC', date_trunc('hour', timezone('UTC', "time"))) AS hour_start,
+       count(*) AS readings,
+       avg(CAST(reading_id IN (SELECT reading_id FROM late) AS INTEGER)) AS late_share,
+       avg(CAST(is_nan AS INTEGER)) AS nan_share,
+       avg(CAST(reading_id IN (SELECT reading_id FROM alerts) AS INTEGER)) AS alert_share
+FROM each_one GROUP BY 1, 2
+"""

@@ -66,6 +66,31 @@ def readings_to_sent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _throttle_candidates(scoring_jobs.alert_candidates(spark, tables_dir))
 
 
+# Cutoffs of the absolute z-score compared when choosing one.
+SWEEP_CUTOFFS = (0.5, 0.8, 1.2, 1.5, 2.0)
+
+
+def alert_cutoff_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates, affected sensors and notifications for several z-score cutoffs.
+
+    A sensor's candidates under each cutoff are throttled as a key of their own,
+    so all cutoffs take one pass.
+    """
+    peak = F.abs("z_score")  # NaN counts as larger than any number.
+    reached = F.filter(F.array(*map(F.lit, SWEEP_CUTOFFS)), lambda cutoff: peak > cutoff)
+    candidates = (scoring_jobs.score_readings(spark, tables_dir)
+                  .select("reading_id", "window_start", "sensor_id", "time", "severity", F.explode(reached).alias("cutoff"))
+                  .withColumn("run", F.concat_ws(" ", "cutoff", "sensor_id")).checkpoint(eager=True))
+    sent = throttle(candidates, "run", "time", ["reading_id", "window_start"], [COOLDOWN_S])
+    counts = (candidates.select("cutoff", "sensor_id", F.lit(0).alias("sent"))
+              .unionByName(sent.select("cutoff", "sensor_id", F.lit(1).alias("sent")))
+              .groupBy("cutoff", "sensor_id").agg(F.count_if(F.col("sent") == 0).alias("candidates"), F.sum("sent").alias("sent"))
+              .groupBy("cutoff").agg(F.sum("candidates").alias("candidates"), F.count("sensor_id").alias("sensors"),
+                                     F.sum("sent").alias("sent")))
+    every = spark.createDataFrame([(cutoff,) for cutoff in SWEEP_CUTOFFS], "cutoff double")
+    return every.join(counts, "cutoff", "left").fillna(0, ["candidates", "sensors", "sent"])
+
+
 def messages_to_sent_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages to sent alerts: judge, score, keep candidates, throttle."""
     return _throttle_candidates(message_jobs.messages_to_alert_candidates(spark, tables_dir))
