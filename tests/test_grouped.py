@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from vigilant.operators.grouped import group_map
+from vigilant.operators.grouped import group_map, map_whole_groups
 
 
 def test_group_map_sums(spark):
@@ -27,20 +28,17 @@ def test_group_map_sums(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_group_fold_carries_state_within_runs(spark):
-    from vigilant.operators.grouped import group_fold
+def test_whole_groups_across_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     try:
-        rows = [(r, g, i) for r in range(3) for g in range(6) for i in range(4)]
-        df = spark.createDataFrame(rows, "r long, g long, i long")
+        rows = [(group, i) for group in range(9) for i in range(group * 3 % 13 + 1)]
 
-        def step(group, state):
-            total = (state or 0) + len(group)
-            return pd.DataFrame({"r": [group["r"].iat[0]], "g": [group["g"].iat[0]], "seen": [total]}), total
+        def sizes(frame, starts, ends):
+            assert frame["i"].tolist() == (np.arange(len(frame)) - starts).tolist()
+            return frame.assign(size=ends - starts)
 
-        schema = T.StructType([T.StructField("r", T.LongType()), T.StructField("g", T.LongType()),
-                               T.StructField("seen", T.LongType())])
-        out = {(x.r, x.g): x.seen for x in group_fold(df, ["r"], ["g"], ["i"], step, schema, 2).collect()}
-        assert out == {(r, g): 4 * (g + 1) for r in range(3) for g in range(6)}
+        df = spark.createDataFrame(rows, "k long, i long")
+        out = map_whole_groups(df, ["k"], ["i"], ["i"], sizes, "k long, i long, size long").collect()
+        assert sorted(map(tuple, out)) == [(k, i, k * 3 % 13 + 1) for k, i in rows]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -58,50 +58,36 @@ def group_map(df: DataFrame, keys: list[str], order: list[str],
             .mapInPandas(run, schema))
 
 
-def group_fold(df: DataFrame, run_keys: list[str], group_keys: list[str], order: list[str],
-               fn: Callable[[pd.DataFrame, object], tuple[pd.DataFrame | None, object]],
-               schema: T.StructType, partitions: int | None = None) -> DataFrame:
-    """Fold ``fn`` over consecutive groups of one run, streaming.
-
-    Rows are partitioned by ``run_keys`` and sorted by run, group and
-    ``order``.  ``fn(group, state)`` returns (output, new state); the state
-    starts as None for every new run and carries from one group to the next
-    within it.  Memory holds one Arrow batch plus one group, however long a
-    run is.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = run_keys + group_keys
-    names = schema.fieldNames()
+def map_whole_groups(df: DataFrame, keys: list[str], order: list[str], columns: list[str],
+                     fn: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``fn`` to many groups at once, for work that numpy does on all their rows together.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        current_run = None
-        state = None
+    ``fn`` gets rows of whole groups (``keys`` and ``columns``), sorted by keys and
+    ``order``, with the start and the end of each row's group.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
 
-        def apply(group: pd.DataFrame):
-            nonlocal current_run, state
-            run_id = tuple(group[k].iat[0] for k in run_keys)
-            if run_id != current_run:
-                current_run, state = run_id, None
-            out, state = fn(group, state)
-            return out
+    def applied(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        sizes = np.diff(bounds, append=len(frame))
+        return fn(frame, np.repeat(bounds, sizes), np.repeat(bounds + sizes, sizes))[names]
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = []
         for batch in batches:
             if batch.empty:
                 continue
-            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
-            starts = _boundaries(frame, keys)
-            ends = list(starts[1:]) + [len(frame)]
-            outs = [apply(frame.iloc[s:e].reset_index(drop=True))
-                    for s, e in zip(starts[:-1], ends[:-1])]
-            carry = frame.iloc[starts[-1]:].reset_index(drop=True)
-            outs = [o for o in outs if o is not None and len(o)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)[names]
-        if carry is not None and len(carry):
-            last = apply(carry)
-            if last is not None and len(last):
-                yield last[names]
-
-    return (df.repartition(n, *run_keys).sortWithinPartitions(*keys, *order)
+            bounds = _boundaries(batch, keys)
+            continues = rest and all(rest[-1][k].iat[-1] == batch[k].iat[0] for k in keys)
+            if continues and len(bounds) == 1:
+                rest.append(batch)
+                continue
+            whole = pd.concat([*rest, batch.iloc[:bounds[-1]]], ignore_index=True)
+            rest = [batch.iloc[bounds[-1]:]]
+            if len(whole):
+                yield applied(whole, _boundaries(whole, keys))
+        if rest:
+            last = pd.concat(rest, ignore_index=True)
+            yield applied(last, _boundaries(last, keys))
+
+    return (df.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, *columns)
             .mapInPandas(run, schema))
