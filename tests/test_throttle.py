@@ -203,3 +203,19 @@ def test_cutoff_sweep_agrees_with_single_runs(spark, sf01):
         above = scored.filter(F.abs("z_score") > cutoff)
         sent = throttle(above, order_cols=["reading_id", "window_start"])
         assert got[cutoff] == (above.count(), above.select("sensor_id").distinct().count(), sent.count())
+
+
+def test_chunks_across_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
+    try:
+        rng = np.random.default_rng(5)
+        rows = [(i, f"s{rng.integers(0, 9)}", T0 + timedelta(seconds=int(rng.integers(0, 2000))),
+                 ["LOW", "MEDIUM", "HIGH", "CRITICAL"][rng.integers(0, 4)]) for i in range(2000)]
+        df = spark.createDataFrame(rows, "msg_id long, sensor_id string, time timestamp, severity string")
+        got = throttle(df, cooldowns=[0, 30, 60], chunk=100).collect()
+        ordered = sorted(rows, key=lambda x: (x[1], x[2], x[0]))
+        for cooldown in (0, 30, 60):
+            want = _expected([(k, int((tm - T0).total_seconds() * US), RANK[s], i) for i, k, tm, s in ordered], cooldown)
+            assert sorted(r.msg_id for r in got if r.cooldown_s == cooldown) == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
