@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from vigilant.llm import line_dedup
 from vigilant.llm.edit_distance import distance, within
 from vigilant.llm.line_dedup import cut_repeated_lines
 
@@ -51,6 +52,24 @@ def test_finds_lines_with_a_changed_word(documents, sentence):
     assert all(doc_id % 2 for doc_id in cut) and len(cut) >= 97
 
 
+def test_only_lines_of_like_length_meet(documents, sentence, monkeypatch):
+    met = []
+
+    def link(tables, members, confirm, alike):
+        met.extend(members.collect())
+        return members.select("node", members["node"].alias("component")).limit(0)
+
+    monkeypatch.setattr(line_dedup, "link_buckets", link)
+    phrase = " ".join(sentence(3, 12))
+    line_dedup.repeated_lines(documents(
+        [(size, f"{phrase} {' '.join(sentence(size, size))}") for size in range(2, 80, 3)])).collect()
+    lengths = {}
+    for row in met:
+        lengths.setdefault(row.bucket, []).append(row.length)
+    assert any(len(found) > 1 for found in lengths.values())
+    assert all(max(found) <= 1.3 * min(found) for found in lengths.values())
+
+
 def test_keeps_rows_of_different_numbers(documents):
     rows = [(1, "12 34 56 78 90"), (2, "98 76 54 32 10"), (3, "12, 34, 56, 78, 90"),
             (4, "the total of all orders of the year 2019"), (5, "the total of all orders of the year 2018")]
