@@ -3,8 +3,10 @@ import random
 import pytest
 
 from vigilant.llm import line_dedup
-from vigilant.llm.edit_distance import distance, within
+from vigilant.llm.edit_distance import all_within, distance, within
 from vigilant.llm.line_dedup import cut_repeated_lines
+from vigilant.llm.linking import link_buckets
+from vigilant.llm.storage import KeptTables
 
 
 def plain_distance(one, two):
@@ -88,3 +90,45 @@ def test_short_lines_go_with_their_document(documents, sentence):
 def test_empty_table(documents):
     got = cut_repeated_lines(documents([]))
     assert got.collect() == [] and got.columns[:2] == ["doc_id", "text"]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_many_edit_distances_at_once(seed):
+    draw = random.Random(seed)
+    ones, twos = [], []
+    for _ in range(200):
+        one = "".join(draw.choice("abé") for _ in range(draw.randrange(90)))
+        two = list(one)
+        for _ in range(draw.randrange(14)):
+            place = draw.randrange(len(two) + 1)
+            two[place:place + draw.randrange(2)] = draw.choice(["", "😀", "a"])
+        ones.append(one)
+        twos.append("".join(two))
+    limits = [draw.randrange(15) for _ in ones]
+    want = [plain_distance(one, two) <= limit for one, two, limit in zip(ones, twos, limits)]
+    assert all_within(ones, twos, limits) == want
+
+
+def test_a_shared_phrase_elsewhere_in_the_line_is_no_match(documents, sentence):
+    phrase = " ".join(sentence(3, 12))
+    one, two = " ".join(sentence(1, 40)), " ".join(sentence(2, 40))
+    prints = line_dedup.line_prints([f"{phrase} {one}".encode(), f"{two} {phrase}".encode()])
+    first, second = prints[2].reshape(2, -1)
+    same = first >> line_dedup.PLACE_BITS == second >> line_dedup.PLACE_BITS
+    places = abs((first & 4095) - (second & 4095))[same]
+    assert same.any() and (places > line_dedup.MAX_MOVE).all()
+
+
+def test_compares_members_of_a_large_bucket_once(spark):
+    tables, asked = KeptTables(spark), []
+
+    def confirm(pairs):
+        asked.append({(row.a, row.b) for row in pairs.collect()})
+        return pairs.limit(0)
+
+    members = spark.range(1100).selectExpr("id as node", "id div 1050 as bucket").union(
+        spark.range(40).selectExpr("id as node", "7L as bucket"))
+    link_buckets(tables, members, confirm)
+    first, second, third = asked
+    assert len(first | second | third) == 1050 * 1049 // 2 + 50 * 49 // 2
+    assert third and not second & third
