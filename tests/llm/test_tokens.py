@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -73,3 +74,10 @@ def test_counts_equal_a_unigram_tokenizer(documents, tokenizers_dir, sentence):
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(documents(rows)).collect()}
     want = {k: len(tokenizer.encode(("▁" + text).replace(" ", "▁")).ids) if text else 0 for k, text in rows}
     assert got == want
+
+
+def test_works_through_a_large_batch_in_parts(byte_tokenizer):
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500)), "text": [f"text {k}" for k in range(2500)]})
+    parts = list(packing._pieces(tokenizer_json(), 2048, False)(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 1000
+    assert [doc_id for part in parts for doc_id in part["doc_id"].to_pylist()] == list(range(2500))
