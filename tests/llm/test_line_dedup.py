@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -132,3 +133,40 @@ def test_compares_members_of_a_large_bucket_once(spark):
     first, second, third = asked
     assert len(first | second | third) == 1050 * 1049 // 2 + 50 * 49 // 2
     assert third and not second & third
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_letter_codes_differ_in_two_bits_an_edit(seed, sentence):
+    draw = random.Random(seed)
+    line = " ".join(sentence(seed, 12)) + " größe 木"
+    letters = list(line)
+    for edits in range(1, 12):
+        place = draw.randrange(len(letters))
+        letters[place:place + draw.randrange(2)] = draw.choice(["", "e", "q", "é", "木"])
+        one, two = line_dedup.line_prints([line.encode(), "".join(letters).encode()])[3].tolist()
+        assert ((one ^ two) & (1 << 64) - 1).bit_count() <= 2 * edits
+
+
+def test_short_lines_with_a_phrase_in_common_are_not_looked_up(documents, monkeypatch):
+    """Made-up lines: one phrase, then names without letters in common."""
+    looked_up = []
+
+    def link(tables, members, confirm, alike):
+        def counted(pairs):
+            looked_up.append(pairs.count())
+            return confirm(pairs)
+        return link_buckets(tables, members, counted, alike)
+
+    monkeypatch.setattr(line_dedup, "link_buckets", link)
+    names = [letters * 4 for letters in ("etao", "insh", "rdlu")]
+    line_dedup.repeated_lines(documents(
+        [(k, f"all rights reserved by the publisher for {name}") for k, name in enumerate(names)])).collect()
+    assert looked_up and not sum(looked_up)
+
+
+def test_leaves_only_the_result_on_disk(spark, documents, sentence):
+    line = " ".join(sentence(9, 30))
+    found = line_dedup.repeated_lines(documents([(1, line), (2, line)]))
+    assert [tuple(row) for row in found.collect()] == [(2, [0])]
+    folder = Path(found.inputFiles()[0].removeprefix("file://")).parent.parent
+    assert len(list(folder.iterdir())) == 1
